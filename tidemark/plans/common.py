@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.changes import change_records, valid_changes
@@ -43,5 +45,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     writer.parquet(path)
 
 
-def output(spark: SparkSession, name: str) -> str:
-    return table_path(spark, name)
+def output(spark: SparkSession, feed_dir: str, name: str) -> str:
+    """Where a job over ``feed_dir`` keeps its table ``name``.
+
+    Outputs of different feeds never share a folder: the feed folder's name and
+    a short digest of its full path name the parent folder.
+    """
+    tag = feed_dir.rstrip("/").rsplit("/", 1)[-1] or "feed"
+    digest = hashlib.sha1(feed_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"{tag}-{digest}/{name}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through Hadoop's file system of that path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
