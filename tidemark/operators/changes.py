@@ -189,14 +189,15 @@ def earliest_per_seq(df: DataFrame) -> DataFrame:
 def valid_changes(raw: DataFrame, keep: Column | None = None) -> DataFrame:
     """The change feed: valid changes, one per seq, earliest landing first.
 
-    ``keep`` is an optional filter on the parsed columns (e.g. the capture
-    allow-lists); it is applied before the deduplication shuffle, which is
-    correct because every copy of a seq has the same origin.
+    ``keep`` is an optional filter (e.g. the capture allow-lists).  It is
+    applied after the deduplication: the earliest landing of a seq decides
+    the change, even when a later message reuses that seq for another table.
     """
     parsed = parse_envelopes(change_messages(raw)).where(F.col("reject_reason").isNull())
+    deduped = earliest_per_seq(parsed.drop("reject_reason"))
     if keep is not None:
-        parsed = parsed.where(keep)
-    return with_change_columns(earliest_per_seq(parsed.drop("reject_reason")))
+        deduped = deduped.where(keep)
+    return with_change_columns(deduped)
 
 
 def change_records(feed: DataFrame) -> DataFrame:
