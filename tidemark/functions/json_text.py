@@ -28,9 +28,9 @@ def image_members(image_text: Column) -> Column:
 def drop_null_members(image_text: Column) -> Column:
     """The image text with its JSON-null columns left out (null stays null)."""
     kept = F.filter(image_members(image_text), lambda m: ~m.endswith(":null"))
-    return F.when(
-        image_text.isNotNull(), F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
-    )
+    rebuilt = F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+    # Most images hold no null column; they skip the member split entirely.
+    return F.when(image_text.contains(":null"), rebuilt).otherwise(image_text)
 
 
 def image_map(image_text: Column) -> Column:

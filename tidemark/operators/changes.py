@@ -89,41 +89,38 @@ def change_type(op: Column) -> Column:
     return expr
 
 
-def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Add parsed envelope columns and ``reject_reason`` (null for a valid change)."""
-    env = F.from_json(F.col("value_json"), ENVELOPE_TYPE, ENVELOPE_OPTIONS)
-    parsed = messages.withColumn("_env", env)
-    src = F.col("_env.source")
-    ts_v = F.col("_env.ts_ms")
-    op = F.col("_env.op")
+def _envelope_fields(e: Column) -> Column:
+    """All parsed columns of one envelope ``e`` (a struct), including ``reject_reason``."""
+    src = e["source"]
+    ts_v = e["ts_ms"]
+    op = e["op"]
+    db_v = _sub(src, "$.db")
     stripped = F.btrim(F.col("value_json"), F.lit(" \t\r\n"))
     is_object_text = stripped.startswith("{") & stripped.endswith("}")
-    source_is_object = F.coalesce(_kind(src).startswith("OBJECT"), F.lit(False))
+    # A path lookup only succeeds on an object, so the (costly) full kind of
+    # ``source`` is needed only when ``source.db`` is missing.
+    source_is_object = db_v.isNotNull() | F.coalesce(_kind(src).startswith("OBJECT"), F.lit(False))
     good_source = (
-        F.coalesce(_kind(_sub(src, "$.db")) == "STRING", F.lit(False))
+        F.coalesce(_kind(db_v) == "STRING", F.lit(False))
         & F.coalesce(_kind(_sub(src, "$.table")) == "STRING", F.lit(False))
         & F.coalesce(_kind(_sub(src, "$.ts_ms")) == "BIGINT", F.lit(False))
         & F.coalesce(_kind(ts_v) == "BIGINT", F.lit(False))
     )
     reason = (
-        F.when(
-            F.col("_env").isNull() | F.col(f"_env.{CORRUPT_FIELD}").isNotNull() | ~is_object_text,
-            F.lit("bad_json"),
-        )
+        F.when(e.isNull() | e[CORRUPT_FIELD].isNotNull() | ~is_object_text, F.lit("bad_json"))
         .when(~source_is_object, F.lit("no_source"))
         .when(~good_source, F.lit("bad_source"))
         .when(~F.coalesce(op.isin(*CHANGE_TYPES), F.lit(False)), F.lit("bad_op"))
     )
-    return parsed.select(
-        *[c for c in messages.columns],
+    return F.struct(
         reason.alias("reject_reason"),
-        F.try_variant_get(src, "$.db", "string").alias("db_name"),
+        F.try_variant_get(db_v, "$", "string").alias("db_name"),
         F.try_variant_get(src, "$.table", "string").alias("table_name"),
         F.try_variant_get(src, "$.ts_ms", "bigint").alias("es"),
         F.try_variant_get(ts_v, "$", "bigint").alias("ts"),
         op.alias("op"),
-        F.col("_env.before").alias("before_text"),
-        F.col("_env.after").alias("after_text"),
+        e["before"].alias("before_text"),
+        e["after"].alias("after_text"),
         F.try_variant_get(src, "$.file", "string").alias("src_file"),
         F.try_variant_get(src, "$.pos", "bigint").alias("src_pos"),
         F.try_variant_get(src, "$.row", "bigint").alias("src_row"),
@@ -131,6 +128,19 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_envelopes(messages: DataFrame) -> DataFrame:
+    """Add parsed envelope columns and ``reject_reason`` (null for a valid change).
+
+    The JSON text is parsed exactly once per row: a projection materializes
+    the parsed struct, and a generator expands it into columns.  The optimizer
+    does not push filters below a generator, so a filter on ``reject_reason``
+    never re-inlines the parse.
+    """
+    env = F.from_json(F.col("value_json"), ENVELOPE_TYPE, ENVELOPE_OPTIONS)
+    with_env = messages.select(*messages.columns, env.alias("_env"))
+    return with_env.select(*messages.columns, F.inline(F.array(_envelope_fields(F.col("_env")))))
+
+
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Every landed row that cannot be normalized, with its reason; repeats kept."""
     return (
