@@ -13,11 +13,12 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_text import drop_null_members, image_map
 from tidemark.functions.keys import key_string
+from tidemark.operators.sequence import with_neighbours
 
 IDENTITY = ["db_name", "table_name", "key"]
 BASE_SEQ = -(1 << 63)
@@ -101,10 +102,9 @@ def net_changes(events: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return agg.select(*IDENTITY, net.alias("net_type"), F.when(now, after_row).alias("row_json"))
 
 
-def with_previous(events: DataFrame) -> DataFrame:
-    """Each event with the event just before it of the same identity (``prev``: type and row)."""
-    w = Window.partitionBy(*IDENTITY).orderBy("seq")
-    return events.withColumn("prev", F.lag(F.struct("type", "row")).over(w))
+def with_previous(events: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
+    """Each event with the event just before it of the same identity (``prev``: seq, type and row)."""
+    return with_neighbours(events, IDENTITY, "seq", ["type", "row"], bucketing, want_next=False)
 
 
 def common_columns_equal(image_text: Column, row_text: Column) -> Column:

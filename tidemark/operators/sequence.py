@@ -49,3 +49,58 @@ def max_before(points: DataFrame, order_col: str, value_col: str, bucket_width_u
 
 def _greatest_nullable(a: Column, b: Column) -> Column:
     return F.greatest(a, b)
+
+
+DEFAULT_BUCKETS = 4096
+
+
+def seq_bucketing(raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> tuple[int, int]:
+    """``(low, width)`` splitting the landed seq range into about ``buckets`` equal ranges.
+
+    Reads only the seq column of the landed messages.
+    """
+    lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return 0, 1
+    return int(lo), max(1, (int(hi) - int(lo)) // buckets + 1)
+
+
+def with_neighbours(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    payload: list[str],
+    bucketing: tuple[int, int],
+    want_prev: bool = True,
+    want_next: bool = True,
+) -> DataFrame:
+    """Add ``prev`` and ``next``: the adjacent row of the same key by ``order_col``.
+
+    Each is a struct of ``order_col`` and ``payload`` (null at either end).
+    Rows are windowed per key *and* order bucket, so a key holding a large
+    share of all rows is spread over many tasks; a per-bucket summary (first
+    and last row of each key and bucket) supplies neighbours across bucket
+    edges.  ``order_col`` must be unique within a key.
+    """
+    lo, width = bucketing
+    item = F.struct(F.col(order_col), *[F.col(c) for c in payload])
+    b = df.withColumn("_bucket", F.floor((F.greatest(F.col(order_col), F.lit(lo)) - F.lit(lo)) / F.lit(width)))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    local = b
+    if want_prev:
+        local = local.withColumn("_prev_in", F.lag(item).over(w))
+    if want_next:
+        local = local.withColumn("_next_in", F.lead(item).over(w))
+    summary = b.groupBy(*keys, "_bucket").agg(F.min(item).alias("_first"), F.max(item).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    edge_cols = [*keys, "_bucket"]
+    if want_prev:
+        edge_cols.append(F.lag("_last").over(wb).alias("_prev_edge"))
+    if want_next:
+        edge_cols.append(F.lead("_first").over(wb).alias("_next_edge"))
+    out = local.join(summary.select(*edge_cols), [*keys, "_bucket"])
+    if want_prev:
+        out = out.withColumn("prev", F.coalesce("_prev_in", "_prev_edge")).drop("_prev_in", "_prev_edge")
+    if want_next:
+        out = out.withColumn("next", F.coalesce("_next_in", "_next_edge")).drop("_next_in", "_next_edge")
+    return out.drop("_bucket")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_text import drop_null_members
@@ -17,6 +17,7 @@ from tidemark.operators.mirror import (
     state_events,
     with_previous,
 )
+from tidemark.operators.sequence import seq_bucketing, with_neighbours
 from tidemark.plans.common import feed, output, tables, write_table
 
 DEFAULT_POINT_MS = 1772420400000  # 2026-03-02 03:00:00 UTC
@@ -67,42 +68,36 @@ def table_row_count_delta(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def row_version_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every row version an insert, read or update started, with the commit times it was valid between."""
-    ch = keyed_changes(feed(spark, feed_dir))
-    w = Window.partitionBy(*IDENTITY).orderBy("seq")
-    nxt = ch.select(
-        *IDENTITY,
-        "seq",
-        "es",
-        "type",
-        "after_json",
-        F.lead("es").over(w).alias("valid_to"),
-        F.lead("type").over(w).alias("ended_by"),
-    )
+    t = tables(spark, feed_dir)
+    ch = keyed_changes(feed(spark, feed_dir)).select(*IDENTITY, "seq", "es", "type", "after_json")
+    nxt = with_neighbours(ch, IDENTITY, "seq", ["es", "type"], seq_bucketing(t.change_log()), want_prev=False)
     return nxt.where(F.col("type") != "delete").select(
         *IDENTITY,
         F.col("seq").alias("version_seq"),
         F.col("es").alias("valid_from"),
-        "valid_to",
-        "ended_by",
+        F.col("next.es").alias("valid_to"),
+        F.col("next.type").alias("ended_by"),
         F.col("after_json").alias("row_json"),
     )
 
 
 def row_lifetime(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """How long rows inserted during the feed lived before their delete, per table."""
-    ch = keyed_changes(feed(spark, feed_dir)).where(F.col("type").isin("insert", "delete"))
-    w = Window.partitionBy(*IDENTITY).orderBy("seq")
-    paired = ch.select(
-        "db_name", "table_name", "type", "es", F.lead("type").over(w).alias("next_type"), F.lead("es").over(w).alias("next_es")
-    ).where(F.col("type") == "insert")
-    is_pair = F.col("next_type") == "delete"
-    life = F.when(is_pair, F.col("next_es") - F.col("es"))
+    """How long rows inserted during the feed lived before their delete, per table.
+
+    An insert pairs with the next insert-or-delete of its row when that is a delete.
+    """
+    t = tables(spark, feed_dir)
+    ch = keyed_changes(feed(spark, feed_dir)).where(F.col("type").isin("insert", "delete")).select(*IDENTITY, "seq", "es", "type")
+    paired = with_neighbours(ch, IDENTITY, "seq", ["es", "type"], seq_bucketing(t.change_log()), want_prev=False)
+    paired = paired.where(F.col("type") == "insert")
+    is_pair = F.coalesce(F.col("next.type") == "delete", F.lit(False))
+    life = F.when(is_pair, F.col("next.es") - F.col("es"))
     out = paired.groupBy("db_name", "table_name").agg(
         F.count(F.when(is_pair, True)).alias("pairs"),
         F.min(life).alias("min_ms"),
         F.max(life).alias("max_ms"),
         F.avg(life).alias("avg_ms"),
-        F.count(F.when(~F.coalesce(is_pair, F.lit(False)), True)).alias("open_inserts"),
+        F.count(F.when(~is_pair, True)).alias("open_inserts"),
     )
     return out.where(F.col("pairs") > 0)
 
@@ -112,7 +107,7 @@ def _with_prior(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = feed(spark, feed_dir)
     events = state_events(loaded_rows(t.replica_rows()), f)
     images = keyed_changes(f).select(*IDENTITY, "seq", F.col("before_text"))
-    return with_previous(events).join(images, IDENTITY + ["seq"], "left")
+    return with_previous(events, seq_bucketing(t.change_log())).join(images, IDENTITY + ["seq"], "left")
 
 
 def before_image_continuity(spark: SparkSession, feed_dir: str) -> DataFrame:
