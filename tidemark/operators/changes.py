@@ -141,13 +141,16 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     return with_env.select(*messages.columns, F.inline(F.array(_envelope_fields(F.col("_env")))))
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of parsed messages, in the quarantine layout."""
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        "seq", "topic", "observed_at", F.col("reject_reason").alias("reason"), "value_json"
+    )
+
+
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Every landed row that cannot be normalized, with its reason; repeats kept."""
-    return (
-        parse_envelopes(change_messages(raw))
-        .where(F.col("reject_reason").isNotNull())
-        .select("seq", "topic", "observed_at", F.col("reject_reason").alias("reason"), "value_json")
-    )
+    return rejects_of(parse_envelopes(change_messages(raw)))
 
 
 def with_change_columns(valid: DataFrame) -> DataFrame:
@@ -196,20 +199,25 @@ def earliest_per_seq(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_changes(raw: DataFrame, keep: Column | None = None) -> DataFrame:
-    """The change feed: valid changes, one per seq, earliest landing first.
+def changes_of(parsed: DataFrame, keep: Column | None = None) -> DataFrame:
+    """The change feed from parsed messages: valid, one per seq, earliest landing first.
 
     ``keep`` is an optional filter (e.g. the capture allow-lists).  It is
     applied after the deduplication: the earliest landing of a seq decides
     the change, even when a later message reuses that seq for another table.
     """
-    parsed = parse_envelopes(change_messages(raw)).where(F.col("reject_reason").isNull())
-    deduped = earliest_per_seq(parsed.drop("reject_reason"))
+    valid = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    deduped = earliest_per_seq(valid)
     if keep is not None:
         deduped = deduped.where(keep)
     return with_change_columns(deduped)
 
 
+def valid_changes(raw: DataFrame, keep: Column | None = None) -> DataFrame:
+    """The change feed of landed rows: see :func:`changes_of`."""
+    return changes_of(parse_envelopes(change_messages(raw)), keep)
+
+
 def change_records(feed: DataFrame) -> DataFrame:
     """The published change-record columns of a feed."""
     return feed.select(*CHANGE_RECORD_COLUMNS)
