@@ -25,6 +25,11 @@ def _pairs(p):
     return p
 
 
+def _landing_rank(r):
+    """Earliest landing first; at the same instant a copy carrying its key, then topic and key."""
+    return (r["observed_at"], r["key_json"] is None, r["topic"], r["key_json"] or "")
+
+
 def reject_reason(value: str):
     try:
         v = json.loads(value, object_pairs_hook=dict)
@@ -68,7 +73,7 @@ def feed(feed_dir: str, captured: bool = False) -> list[dict]:
         if reject_reason(r["value_json"]) is not None:
             continue
         cur = best.get(r["seq"])
-        if cur is None or r["observed_at"] < cur["observed_at"]:
+        if cur is None or _landing_rank(r) < _landing_rank(cur):
             best[r["seq"]] = r
     out = []
     for seq, r in sorted(best.items()):

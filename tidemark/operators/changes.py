@@ -186,11 +186,20 @@ def with_change_columns(valid: DataFrame) -> DataFrame:
 
 
 def earliest_per_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: the earliest landing, ties broken by a hash of the message text.
+    """One row per ``seq``: the earliest landing.
 
+    Copies landing at the same instant are ranked by completeness (a copy
+    carrying its message key first), then by topic, key and a hash of the
+    message text, so the choice never depends on the order rows arrive in.
     A single shuffle on ``seq``; seq values are near-unique, so no group is hot.
     """
-    w = Window.partitionBy("seq").orderBy(F.col("observed_at").asc(), F.col("_tie").asc())
+    w = Window.partitionBy("seq").orderBy(
+        F.col("observed_at").asc(),
+        F.col("key_json").isNull().asc(),
+        F.col("topic").asc(),
+        F.col("key_json").asc(),
+        F.col("_tie").asc(),
+    )
     return (
         df.withColumn("_tie", F.xxhash64("value_json"))
         .withColumn("_rank", F.row_number().over(w))
