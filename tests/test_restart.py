@@ -1,0 +1,42 @@
+import pytest
+
+from tidemark.streaming.restart import RestartPolicy, run_with_restarts
+
+
+class _Query:
+    def __init__(self, error=None):
+        self._error = error
+
+    def awaitTermination(self):
+        return None
+
+    def exception(self):
+        return self._error
+
+
+def test_restarts_until_success_with_fixed_delay():
+    sleeps = []
+    outcomes = [RuntimeError("lost"), RuntimeError("lost again"), None]
+
+    def start(n):
+        return _Query(outcomes[n])
+
+    log = run_with_restarts(start, RestartPolicy(3, 2000), sleeps.append)
+    assert [a.succeeded for a in log] == [False, False, True]
+    assert sleeps == [2.0, 2.0]
+
+
+def test_gives_up_after_the_last_attempt():
+    sleeps = []
+
+    def start(n):
+        raise ValueError(f"start failed {n}")
+
+    with pytest.raises(ValueError):
+        run_with_restarts(start, RestartPolicy(3, 10), sleeps.append)
+    assert len(sleeps) == 3
+
+
+def test_policy_from_settings():
+    assert RestartPolicy.from_settings({"restart.attempts": "5", "restart.delay.ms": "100"}) == RestartPolicy(5, 100)
+    assert RestartPolicy.from_settings({}) == RestartPolicy(3, 2000)

@@ -103,7 +103,7 @@ def read_change_log_stream(
 ) -> DataFrame:
     """Streaming read of a folder of landed change-message files."""
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
-    if max_files_per_trigger:
+    if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 

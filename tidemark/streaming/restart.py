@@ -1,0 +1,58 @@
+"""Restart policy for streaming jobs: a fixed number of attempts, a fixed delay apart.
+
+A job is restarted from its own checkpoint folder, which is never removed on
+failure or cancel, so each restart resumes where the failed attempt stopped.
+Task-level retries stay with Spark; this covers a query that died as a whole.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql.streaming import StreamingQuery
+
+
+@dataclass(frozen=True)
+class RestartPolicy:
+    attempts: int = 3
+    delay_ms: int = 2000
+
+    @classmethod
+    def from_settings(cls, settings: dict[str, str]) -> "RestartPolicy":
+        return cls(int(settings.get("restart.attempts", "3")), int(settings.get("restart.delay.ms", "2000")))
+
+
+@dataclass
+class Attempt:
+    number: int
+    succeeded: bool
+    error: str | None
+
+
+def run_with_restarts(
+    start: Callable[[int], StreamingQuery],
+    policy: RestartPolicy,
+    sleep: Callable[[float], None] = time.sleep,
+) -> list[Attempt]:
+    """Run ``start(attempt)`` until its query ends cleanly, restarting at most ``policy.attempts`` times.
+
+    Returns the attempt log; raises the last error once the restarts are spent.
+    """
+    log: list[Attempt] = []
+    for number in range(policy.attempts + 1):
+        try:
+            query = start(number)
+            query.awaitTermination()
+            err = query.exception()
+            if err is not None:
+                raise err
+            log.append(Attempt(number, True, None))
+            return log
+        except Exception as err:
+            log.append(Attempt(number, False, f"{type(err).__name__}: {str(err)[:200]}"))
+            if number == policy.attempts:
+                raise
+            sleep(policy.delay_ms / 1000.0)
+    return log
