@@ -15,8 +15,9 @@ DAY_MS = 86_400_000
 def duplicate_message_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each change message (seq and text) that landed more than once, with the landing spread."""
     raw = tables(spark, feed_dir).change_log().where(F.col("value_json").isNotNull())
+    # Copies are grouped by a SHA-256 digest of the text, so the shuffle carries 32 bytes, not the message.
     return (
-        raw.groupBy("seq", "value_json")
+        raw.groupBy("seq", F.sha2("value_json", 256).alias("_digest"))
         .agg(
             F.min("topic").alias("topic"),
             F.count(F.lit(1)).alias("copies"),

@@ -315,8 +315,11 @@ def export_changes_by_table_hour(spark: SparkSession, feed_dir: str) -> DataFram
         "hour", F.date_format(F.timestamp_millis("es"), "yyyy-MM-dd'T'HH")
     )
     path = output(spark, feed_dir, "exports/changes_by_table_hour")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning on (folder, seq) splits a busy table-hour over several writer tasks.
     (
-        recs.repartition("db_name", "table_name", "hour")
+        recs.repartitionByRange(n, "db_name", "table_name", "hour", "seq")
+        .sortWithinPartitions("db_name", "table_name", "hour", "seq")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("db_name", "table_name", "hour")
