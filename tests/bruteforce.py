@@ -105,6 +105,7 @@ def feed(feed_dir: str, captured: bool = False) -> list[dict]:
                 es=s["ts_ms"],
                 ts=v["ts_ms"],
                 observed_ms=ms(r["observed_at"]),
+                _obs=r["observed_at"],
                 key=key,
                 pk_names=names,
                 before=v.get("before"),

@@ -30,21 +30,26 @@ def previous_distinct_value(values: DataFrame, col: str, bucket_width: int) -> D
     )
 
 
-def max_before(points: DataFrame, order_col: str, value_col: str, bucket_width_us: int) -> DataFrame:
-    """For each distinct ``order_col`` (a timestamp): the max ``value_col`` over strictly earlier rows.
+def max_before(
+    points: DataFrame, order_col: str, value_col: str, bucket_width_us: int, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """For each key and distinct ``order_col`` (a timestamp): the max ``value_col`` over strictly earlier rows.
 
-    Returns ``order_col`` and ``max_before`` (null for the first).
+    Returns ``keys``, ``order_col`` and ``max_before`` (null for the first).
+    Rows are windowed per key and time bucket; a per-bucket summary carries
+    the running maximum across buckets, so one busy key spans many tasks.
     """
-    per_point = points.groupBy(order_col).agg(F.max(value_col).alias("_m"))
+    keys = tuple(keys)
+    per_point = points.groupBy(*keys, order_col).agg(F.max(value_col).alias("_m"))
     us = F.unix_micros(F.col(order_col))
     b = per_point.withColumn("bucket", F.floor(us / bucket_width_us))
-    w_in = Window.partitionBy("bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*keys, "bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("local_max", F.max("_m").over(w_in))
-    per_bucket = b.groupBy("bucket").agg(F.max("_m").alias("bucket_max"))
-    w_b = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("bucket", F.max("bucket_max").over(w_b).alias("carry"))
-    joined = local.join(carry, "bucket")
-    return joined.select(order_col, _greatest_nullable(F.col("local_max"), F.col("carry")).alias("max_before"))
+    per_bucket = b.groupBy(*keys, "bucket").agg(F.max("_m").alias("bucket_max"))
+    w_b = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "bucket", F.max("bucket_max").over(w_b).alias("carry"))
+    joined = local.join(carry, [*keys, "bucket"])
+    return joined.select(*keys, order_col, _greatest_nullable(F.col("local_max"), F.col("carry")).alias("max_before"))
 
 
 def _greatest_nullable(a: Column, b: Column) -> Column:
