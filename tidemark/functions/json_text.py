@@ -38,11 +38,6 @@ def image_map(image_text: Column) -> Column:
     return F.from_json(image_text, IMAGE_MAP_TYPE)
 
 
-def variant_kind(v: Column) -> Column:
-    """JSON kind of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT<..>."""
-    return F.schema_of_variant(v)
-
-
 def variant_text(v: Column) -> Column:
     """A variant scalar as text: strings unquoted, other kinds as their JSON text, JSON null as null."""
     return F.when(

@@ -9,7 +9,7 @@ column, so their size is bounded by the feed's rate, not by its length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,11 +49,7 @@ def max_before(
     w_b = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "bucket", F.max("bucket_max").over(w_b).alias("carry"))
     joined = local.join(carry, [*keys, "bucket"])
-    return joined.select(*keys, order_col, _greatest_nullable(F.col("local_max"), F.col("carry")).alias("max_before"))
-
-
-def _greatest_nullable(a: Column, b: Column) -> Column:
-    return F.greatest(a, b)
+    return joined.select(*keys, order_col, F.greatest(F.col("local_max"), F.col("carry")).alias("max_before"))
 
 
 DEFAULT_BUCKETS = 4096
