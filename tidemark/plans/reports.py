@@ -325,11 +325,12 @@ def export_changes_by_table_hour(spark: SparkSession, feed_dir: str) -> DataFram
         .partitionBy("db_name", "table_name", "hour")
         .parquet(path)
     )
-    written = spark.read.option("basePath", path).parquet(path)
+    # Declared schema: partition values stay text even when a name looks numeric.
+    written = spark.read.schema(recs.schema).option("basePath", path).parquet(path)
     return written.groupBy(
-        F.col("db_name").cast("string").alias("db_name"),
-        F.col("table_name").cast("string").alias("table_name"),
-        F.to_timestamp(F.col("hour").cast("string"), "yyyy-MM-dd'T'HH").alias("hour_start"),
+        "db_name",
+        "table_name",
+        F.to_timestamp(F.col("hour"), "yyyy-MM-dd'T'HH").alias("hour_start"),
     ).agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
 
 

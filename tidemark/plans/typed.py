@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,30 +28,33 @@ def typed_mirror_per_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One typed mirror table per captured source table, with the columns of its latest schema version.
 
     Columns a table dropped are gone from its mirror; columns it gained are
-    null for rows last written before they existed.  Each mirror is written to
-    ``mirror/typed/<db>.<table>``; the result lists the tables written.
+    null for rows last written before they existed.  The merged mirror is
+    written once, partitioned by database and table; each typed table then
+    reads only its own partition, so the work per table does not grow with
+    the number of tables.  Typed tables go to ``mirror/typed/<db>.<table>``;
+    the result lists the tables written.
     """
     t = tables(spark, feed_dir)
     keep = capture_filter(settings(t))
-    mirror = state(state_events(loaded_rows(t.replica_rows()), feed(spark, feed_dir)))
-    mirror = mirror.where(keep).persist(StorageLevel.MEMORY_AND_DISK)
+    by_table = output(spark, feed_dir, "mirror/state_by_table")
+    mirror = state(state_events(loaded_rows(t.replica_rows()), feed(spark, feed_dir))).where(keep)
+    mirror.write.mode("overwrite").partitionBy("db_name", "table_name").parquet(by_table)
+    # Declared schema: partition values stay text even when a name looks numeric.
+    stored = spark.read.schema("key string, row_json string, db_name string, table_name string").parquet(by_table)
+    counts = stored.groupBy("db_name", "table_name").agg(F.count(F.lit(1)).alias("rows"))
+    present = {(r["db_name"], r["table_name"]): r["rows"] for r in counts.limit(MAX_SCHEMA_VERSIONS + 1).collect()}
     written = []
-    captured = {(r["db_name"], r["table_name"]) for r in mirror.select("db_name", "table_name").distinct().collect()}
     for sch in latest_schemas(spark, feed_dir):
         ident = (sch["db_name"], sch["table_name"])
-        if ident not in captured:
+        if ident not in present:
             continue
         img = image_map(F.col("row_json"))
         cols = [typed_value(img[c["name"]], c["data_type"]).alias(c["name"]) for c in sch["columns"]]
-        rows = mirror.where((F.col("db_name") == ident[0]) & (F.col("table_name") == ident[1])).select("key", *cols)
+        rows = stored.where((F.col("db_name") == ident[0]) & (F.col("table_name") == ident[1])).select("key", *cols)
         rows.write.mode("overwrite").parquet(output(spark, feed_dir, f"mirror/typed/{ident[0]}.{ident[1]}"))
         types = [spark_type(c["data_type"]) for c in sch["columns"]]
-        written.append((ident[0], ident[1], sch["version"], [c["name"] for c in sch["columns"]], types))
-    mirror.unpersist()
-    listing = spark.createDataFrame(
-        written, "db_name string, table_name string, version int, columns array<string>, column_types array<string>"
-    )
-    counts = mirror.groupBy("db_name", "table_name").agg(F.count(F.lit(1)).alias("rows"))
-    return listing.join(counts, ["db_name", "table_name"], "left").select(
-        "db_name", "table_name", "version", "columns", "column_types", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+        written.append((ident[0], ident[1], sch["version"], [c["name"] for c in sch["columns"]], types, present[ident]))
+    return spark.createDataFrame(
+        written,
+        "db_name string, table_name string, version int, columns array<string>, column_types array<string>, rows bigint",
     )
