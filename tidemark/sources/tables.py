@@ -93,9 +93,22 @@ def table_location(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A feed stored as a few large row groups would otherwise parse its JSON in
+    a handful of tasks.  Large feeds already split into more partitions than
+    slots and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of landed change messages with the declared schema."""
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path))
 
 
 def read_change_log_stream(
