@@ -315,3 +315,14 @@ def test_column_profiles(spark, feed_dir, model):
         for r in columns.column_change_frequency(spark, feed_dir).collect()
     }
     assert got == {k: (n, pytest.approx(n / updates[k[:2]]), noop[k[:2]]) for k, n in changed.items()}
+
+
+def test_schema_version_usage(spark, feed_dir, model):
+    hist = _history(feed_dir)
+    groups = defaultdict(list)
+    for r in model["all"]:
+        versions = [v for v in hist.get((r["db"], r["table"]), []) if bf.ms(v["valid_from"]) <= r["es"]]
+        version = max(versions, key=lambda v: v["valid_from"])["version"] if versions else None
+        groups[(r["db"], r["table"], version)].append(r["es"])
+    got = {(r["db_name"], r["table_name"], r["version"]): (r["changes"], r["first_es"], r["last_es"]) for r in columns.schema_version_usage(spark, feed_dir).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in groups.items()}
