@@ -21,14 +21,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep streaming checkpoints and written tables below it, so they
-    survive the loss of any executor or of the driver host.
+    Jobs keep streaming checkpoints, lineage cuts and written tables below it,
+    so they survive the loss of any executor.  When the session names none,
+    a folder below the session's warehouse location (Spark's table location,
+    shared on a cluster) is set as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/tidemark-checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
