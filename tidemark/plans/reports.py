@@ -337,16 +337,27 @@ def export_changes_by_table_hour(spark: SparkSession, feed_dir: str) -> DataFram
 def deleted_rows_archive(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Archive of deleted rows: the last image of each delete and when it was committed.
 
-    New deletes are appended; deletes already archived (by seq) are skipped,
-    so the append is idempotent.
+    The archive is partitioned by delete date.  New deletes are appended; a
+    delete already archived (same seq) is skipped, checking only the archive
+    partitions of the dates being appended, so the append is idempotent and
+    its cost does not grow with the archive.
     """
     feed_df = captured_feed(spark, feed_dir).where(F.col("type") == "delete")
     rows = feed_df.select(
-        "seq", "db_name", "table_name", "key", F.timestamp_millis("es").alias("deleted_at"), F.col("before_json").alias("row_json")
-    )
-    path = output(spark, feed_dir, "archive/deleted_rows")
+        "seq",
+        "db_name",
+        "table_name",
+        "key",
+        F.timestamp_millis("es").alias("deleted_at"),
+        F.col("before_json").alias("row_json"),
+    ).withColumn("deleted_date", F.to_date("deleted_at"))
+    path = output(spark, feed_dir, "archive/deleted_rows_by_day")
+    schema = "seq bigint, db_name string, table_name string, key string, deleted_at timestamp, row_json string, deleted_date date"
     new = rows
     if path_exists(spark, path):
-        new = rows.join(spark.read.parquet(path).select("seq"), "seq", "left_anti")
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        # One row per day of the feed: a bounded list, used for partition pruning.
+        dates = [r[0] for r in rows.select("deleted_date").distinct().collect()]
+        existing = spark.read.schema(schema).parquet(path).where(F.col("deleted_date").isin(dates)).select("seq")
+        new = rows.join(existing, "seq", "left_anti")
+    new.write.mode("append").partitionBy("deleted_date").parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("deleted_date")
