@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,15 +317,20 @@ def export_changes_by_table_hour(spark: SparkSession, feed_dir: str) -> DataFram
     )
     path = output(spark, feed_dir, "exports/changes_by_table_hour")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning on (folder, seq) splits a busy table-hour over several writer tasks.
-    (
-        recs.repartitionByRange(n, "db_name", "table_name", "hour", "seq")
-        .sortWithinPartitions("db_name", "table_name", "hour", "seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("db_name", "table_name", "hour")
-        .parquet(path)
-    )
+    # Range partitioning on (folder, seq) splits a busy table-hour over several writer tasks;
+    # the records are kept so its input sample does not re-run the normalization.
+    kept = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            kept.repartitionByRange(n, "db_name", "table_name", "hour", "seq")
+            .sortWithinPartitions("db_name", "table_name", "hour", "seq")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("db_name", "table_name", "hour")
+            .parquet(path)
+        )
+    finally:
+        kept.unpersist()
     # Declared schema: partition values stay text even when a name looks numeric.
     written = spark.read.schema(recs.schema).option("basePath", path).parquet(path)
     return written.groupBy(
