@@ -46,3 +46,13 @@ def test_mirror_state_is_a_partial_aggregation(spark, small_feed):
     assert "partial_max" in plan
     # The only window is the per-seq deduplication; nothing is windowed by row identity.
     assert "windowspecdefinition(db_name" not in plan
+
+
+def test_scan_spread_only_touches_under_split_inputs(spark, tmp_path_factory):
+    from tidemark.sources.tables import spread_small_scan
+
+    slots = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    assert spread_small_scan(few).rdd.getNumPartitions() == slots
+    many = spark.range(1000).repartition(slots * 2)
+    assert spread_small_scan(many) is many
