@@ -1,7 +1,5 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import change_messages, parse_envelopes, valid_changes

@@ -11,7 +11,7 @@ import pytest
 
 import bruteforce as bf
 from test_functions import _java_hash
-from tidemark.plans import columns, fields, keys, mirror, monitor, publish, reports
+from tidemark.plans import columns, fields, mirror, monitor, publish, reports
 
 UTC = dt.timezone.utc
 

@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from tidemark.operators.sequence import max_before, previous_distinct_value, with_neighbours
 
 

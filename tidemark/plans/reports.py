@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import mixed_hash, partition_for, route_index
 from tidemark.functions.sizes import size_label
-from tidemark.operators.changes import change_messages, parse_envelopes, valid_changes
 from tidemark.operators.filters import committed_from, database_allowed, table_allowed
-from tidemark.operators.metrics import window_report, with_metrics
+from tidemark.operators.metrics import with_metrics
 from tidemark.operators.sequence import max_before
 from tidemark.plans.common import captured_feed, captured_records, feed, output, path_exists, settings, tables, write_table
 from tidemark.plans.monitor import monitor_window_report
