@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep streaming checkpoints, lineage cuts and written tables below it,
     so they survive the loss of any executor.  When the session names none,
     a folder below the session's warehouse location (Spark's table location,
-    shared on a cluster) is set as the checkpoint folder.
+    shared on a cluster) is set as the checkpoint folder, or a new temporary
+    folder if Spark runs inside this one process.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/tidemark-checkpoints"
+        if re.match(r"local($|\[)", spark.sparkContext.master):
+            root = tempfile.mkdtemp(prefix="run-")
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark-checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
