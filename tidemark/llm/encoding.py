@@ -14,8 +14,9 @@ import struct
 
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 600_000
 _CUT = re.compile(r" (?=\S)")
+_BLANK_RUN = re.compile(r" (?:\s|$)")
 _loaded: dict[str, TextEncoder] = {}
 
 
@@ -32,7 +33,7 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        first, *rest = _CUT.split(text)
+        first, *rest = _CUT.split(text) if _BLANK_RUN.search(text) else text.split(" ")
         out = [self._ids(first)] if first else []
         known = self.recent.get
         for piece in rest:
