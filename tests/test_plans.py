@@ -46,11 +46,13 @@ def test_mirror_state_is_a_partial_aggregation(spark, small_feed):
     assert "windowspecdefinition(db_name" not in plan
 
 
-def test_scan_spread_only_touches_under_split_inputs(spark, tmp_path_factory):
-    from tidemark.sources.tables import spread_small_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    assert spread_small_scan(few).rdd.getNumPartitions() == slots
-    many = spark.range(1000).repartition(slots * 2)
-    assert spread_small_scan(many) is many
+def test_scan_is_spread_only_where_set(spark):
+    from tidemark.sources.tables import SCAN_PARTITIONS_CONF, spread_scan
+
+    few = spark.range(10).coalesce(1)
+    assert spread_scan(few) is few
+    spark.conf.set(SCAN_PARTITIONS_CONF, "7")
+    try:
+        assert spread_scan(few).rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS_CONF)

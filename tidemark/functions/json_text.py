@@ -1,10 +1,11 @@
-"""JSON text helpers for flat row images.
-
-A row image arrives as the canonical compact text Spark's JSON reader writes
-for an object field: no white space, strings re-escaped, non-ASCII kept as is,
-numbers as written.  MySQL row images are flat (one scalar per column), which
-lets a single left-to-right regular expression split an image into its
-``"name":value`` members without ever starting inside a string.
+"""JSON text helpers for row images.
+
+A row image arrives as the compact text Spark's JSON reader writes for an object
+field: no white space, strings re-escaped, non-ASCII kept as is.  The reader
+would also print numbers anew (``1.10`` as ``1.1``), so numbers that could change
+are read as marked strings and unmarked afterwards.  A single left-to-right
+regular expression splits an image into its ``"name":value`` members without
+ever starting inside a string or a nested value.
 """
 
 from __future__ import annotations
@@ -12,21 +13,53 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One object member: a quoted name, a colon, then a quoted string or a bare
-# scalar (number, true, false, null).  Possessive quantifiers keep the regex
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: Nested values may be so many levels deep.
+NESTED_LEVELS = 12
+
+
+def _nested_pattern(levels: int) -> str:
+    """An object or array, whose strings may hold any bracket."""
+    inner = rf'(?:[^"{{}}\[\]]++|{_STRING})*+'
+    for _ in range(levels - 1):
+        inner = rf'(?:[^"{{}}\[\]]++|{_STRING}|[{{\[]{inner}[}}\]])*+'
+    return rf"[{{\[]{inner}[}}\]]"
+
+
+# One object member: a quoted name, a colon, then a string, a nested value or a
+# bare scalar (number, true, false, null).  Possessive quantifiers keep the regex
 # engine from backtracking or recursing on long text values.
-IMAGE_MEMBER_PATTERN = r'"(?:[^"\\]++|\\.)*+":(?:"(?:[^"\\]++|\\.)*+"|[^,"}\]]++)'
+IMAGE_MEMBER_PATTERN = rf'{_STRING}:(?:{_STRING}|{_nested_pattern(NESTED_LEVELS)}|[^,"{{}}\[\]]++)'
+
+# A number that printing anew could change (a fraction, an exponent, more digits
+# than a long has, minus zero), after everything since the last such number.
+_PLAIN_INTEGER = r"(?!-0)-?[0-9]{1,18}+(?![0-9.eE])"
+_EXACT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)(-?[0-9][0-9.eE+-]*+)'
+#: A private-use character that tells a number read as a string from a string.
+NUMBER_MARK = "\uf0fe"
+
+
+def quote_numbers(json_text: Column, mark: str = "") -> Column:
+    """JSON text with each number that printing could change turned into a string that starts with ``mark``."""
+    return F.regexp_replace(json_text, _EXACT_NUMBER, f'$1"{mark}$2"')
+
+
+def unquote_numbers(json_text: Column) -> Column:
+    """Marked strings turned back into the numbers they were."""
+    plain = F.regexp_replace(json_text, f'"{NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(json_text.contains(NUMBER_MARK), plain).otherwise(json_text)
+
 
 IMAGE_MAP_TYPE = "map<string,variant>"
 
 
 def image_members(image_text: Column) -> Column:
-    """Array of ``"name":value`` member texts of a flat image, in source order."""
+    """Array of ``"name":value`` member texts of an image, in source order."""
     return F.regexp_extract_all(image_text, F.lit(IMAGE_MEMBER_PATTERN), 0)
 
 
 def drop_null_members(image_text: Column) -> Column:
-    """The image text with its JSON-null columns left out (null stays null)."""
+    """The image text with its JSON-null columns left out; nested values stay whole (null stays null)."""
     kept = F.filter(image_members(image_text), lambda m: ~m.endswith(":null"))
     rebuilt = F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
     # Most images hold no null column; they skip the member split entirely.

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_text import quote_numbers
+
 KEY_MAP_TYPE = "map<string,string>"
 
 
 def key_map(key_json: Column) -> Column:
     """Key columns as an ordered ``MAP<STRING, STRING>`` (strings unquoted, numbers as text)."""
-    return F.from_json(key_json, KEY_MAP_TYPE)
+    return F.from_json(quote_numbers(key_json), KEY_MAP_TYPE)
 
 
 def pk_names(key_json: Column) -> Column:

@@ -6,9 +6,8 @@ Each landed message carries a change envelope as JSON text::
      "source": {"db", "table", "ts_ms", "file", "pos", "row", "snapshot", ...},
      "op": "c|u|d|r", "ts_ms": N}
 
-The envelope is parsed once.  Row images are read as JSON text (Spark writes
-the canonical compact text of an object read into a string field, so numbers
-keep their written form and non-ASCII stays unescaped); ``source`` and the
+The envelope is parsed once.  Row images are read as compact JSON text in which
+numbers keep their written form and non-ASCII stays unescaped; ``source`` and the
 top-level ``ts_ms`` are read as VARIANT so their JSON kinds can be checked.
 
 Message kinds:
@@ -31,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import drop_null_members, unescape_surrogate_pairs
+from tidemark.functions.json_text import NUMBER_MARK, drop_null_members, quote_numbers, unescape_surrogate_pairs, unquote_numbers
 from tidemark.functions.keys import key_map, key_string_from_map
 
 HEARTBEAT_PREFIX = "__debezium-heartbeat."
@@ -42,7 +41,12 @@ ENVELOPE_TYPE = (
 )
 # Malformed text lands in the corrupt-record field instead of yielding a
 # partially filled envelope, so one parse both validates and extracts.
-ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+ENVELOPE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 CHANGE_TYPES = {"c": "insert", "u": "update", "d": "delete", "r": "read"}
 REJECT_REASONS = ("bad_json", "no_source", "bad_source", "bad_op")
 
@@ -96,7 +100,9 @@ def _envelope_fields(e: Column) -> Column:
     op = e["op"]
     db_v = _sub(src, "$.db")
     stripped = F.btrim(F.col("value_json"), F.lit(" \t\r\n"))
-    is_object_text = stripped.startswith("{") & stripped.endswith("}")
+    # The reader stops after the first value; as an array's content the text must be that one value.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value_json"), F.lit("]"))) == 1, F.lit(False))
+    is_object_text = stripped.startswith("{") & stripped.endswith("}") & one_value
     # A path lookup only succeeds on an object, so the (costly) full kind of
     # ``source`` is needed only when ``source.db`` is missing.
     source_is_object = db_v.isNotNull() | F.coalesce(_kind(src).startswith("OBJECT"), F.lit(False))
@@ -112,6 +118,9 @@ def _envelope_fields(e: Column) -> Column:
         .when(~good_source, F.lit("bad_source"))
         .when(~F.coalesce(op.isin(*CHANGE_TYPES), F.lit(False)), F.lit("bad_op"))
     )
+    # A fraction where a name belongs was read as a marked string.
+    names = F.concat(F.try_variant_get(db_v, "$", "string"), F.try_variant_get(src, "$.table", "string"))
+    reason = F.when(reason.isNull() & names.contains(NUMBER_MARK), F.lit("bad_source")).otherwise(reason)
     return F.struct(
         reason.alias("reject_reason"),
         F.try_variant_get(db_v, "$", "string").alias("db_name"),
@@ -119,8 +128,8 @@ def _envelope_fields(e: Column) -> Column:
         F.try_variant_get(src, "$.ts_ms", "bigint").alias("es"),
         F.try_variant_get(ts_v, "$", "bigint").alias("ts"),
         op.alias("op"),
-        e["before"].alias("before_text"),
-        e["after"].alias("after_text"),
+        unquote_numbers(e["before"]).alias("before_text"),
+        unquote_numbers(e["after"]).alias("after_text"),
         F.try_variant_get(src, "$.file", "string").alias("src_file"),
         F.try_variant_get(src, "$.pos", "bigint").alias("src_pos"),
         F.try_variant_get(src, "$.row", "bigint").alias("src_row"),
@@ -136,7 +145,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     does not push filters below a generator, so a filter on ``reject_reason``
     never re-inlines the parse.
     """
-    env = F.from_json(F.col("value_json"), ENVELOPE_TYPE, ENVELOPE_OPTIONS)
+    env = F.from_json(quote_numbers(F.col("value_json"), NUMBER_MARK), ENVELOPE_TYPE, ENVELOPE_OPTIONS)
     with_env = messages.select(*messages.columns, env.alias("_env"))
     return with_env.select(*messages.columns, F.inline(F.array(_envelope_fields(F.col("_env")))))
 

@@ -109,7 +109,12 @@ def with_previous(events: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
 
 def common_columns_equal(image_text: Column, row_text: Column) -> Column:
     """True when every column present in both images has equal parsed-JSON values."""
+
+    def equal(rows: Column) -> Column:
+        shared = F.filter(F.map_keys(rows["a"]), lambda k: F.map_contains_key(rows["b"], k))
+        return F.forall(shared, lambda k: rows["a"][k].eqNullSafe(rows["b"][k]))
+
     a = F.transform_values(image_map(image_text), lambda k, v: F.to_json(v))
     b = F.transform_values(image_map(row_text), lambda k, v: F.to_json(v))
-    shared = F.filter(F.map_keys(a), lambda k: F.map_contains_key(b, k))
-    return F.forall(shared, lambda k: a[k].eqNullSafe(b[k]))
+    # As the element of an array both images are parsed once, not once for every column.
+    return F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), equal)[0]

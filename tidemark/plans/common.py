@@ -45,6 +45,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     writer.parquet(path)
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that steps which read it twice don't compute it twice."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output(spark: SparkSession, feed_dir: str, name: str) -> str:
     """Where a job over ``feed_dir`` keeps its table ``name``.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +10,10 @@ from tidemark.functions.sizes import size_label
 from tidemark.operators.filters import committed_from, database_allowed, table_allowed
 from tidemark.operators.metrics import with_metrics
 from tidemark.operators.sequence import max_before
-from tidemark.plans.common import captured_feed, captured_records, feed, output, path_exists, settings, tables, write_table
+from tidemark.plans.common import captured_feed, captured_records, feed, output, path_exists, settings, staged, tables, write_table
 from tidemark.plans.monitor import monitor_window_report
 from tidemark.sources.settings import partition_ids, split_list
 
-MAX_RUNS = 100_000
 DEFAULT_START_MS = 1772425320000  # 2026-03-02 04:22:00 UTC
 MINUTE_US = 60_000_000
 
@@ -83,21 +81,13 @@ def run_ranges(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _checked_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
-    ranges = run_ranges(spark, feed_dir)
-    n = ranges.count()
-    if n > MAX_RUNS:
-        raise ValueError(f"connector_runs has {n} rows; too many to broadcast")
-    return F.broadcast(ranges)
-
-
 def _in_run(es: F.Column) -> F.Column:
     return (es >= F.col("start_ms")) & (F.col("stop_ms").isNull() | (es < F.col("stop_ms")))
 
 
 def connector_run_capture(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Changes each capture run took, honouring start-from-latest and resume-from-checkpoint."""
-    runs = _checked_runs(spark, feed_dir)
+    runs = run_ranges(spark, feed_dir)
     recs = captured_records(spark, feed_dir).select("seq", "es")
     hits = recs.join(runs, _in_run(F.col("es"))).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
@@ -113,7 +103,7 @@ def connector_run_capture(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def missed_changes_between_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Captured changes after a job's first start that no run of that job covered."""
-    runs = _checked_runs(spark, feed_dir)
+    runs = run_ranges(spark, feed_dir)
     jobs = runs.groupBy("job_name").agg(F.min("started_ms").alias("first_start"))
     recs = captured_records(spark, feed_dir).select("seq", "db_name", "table_name", "es")
     candidates = recs.join(F.broadcast(jobs), F.col("es") >= F.col("first_start"))
@@ -285,23 +275,23 @@ def partition_load(spark: SparkSession, feed_dir: str) -> DataFrame:
 def partition_count_sweep(spark: SparkSession, feed_dir: str, max_n: int = 64) -> DataFrame:
     """For n = 1..max_n partitions, how evenly key routing spreads the records.
 
-    Each record's hash is computed once; the fan-out to every n happens inside
-    the aggregation's map side, which collapses it to at most n*(n+1)/2 groups
-    per task before anything is shuffled.
+    Records are counted per hash before the fan-out to every n.  Without records
+    no partition count has an imbalance.
     """
-    recs = captured_records(spark, feed_dir).select(mixed_hash(F.col("key")).alias("m"))
-    fan = recs.select("m", F.explode(F.sequence(F.lit(1), F.lit(max_n))).alias("n"))
-    load = fan.groupBy("n", route_index(F.col("m"), F.col("n")).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    recs = captured_records(spark, feed_dir).groupBy(mixed_hash(F.col("key")).alias("m")).agg(F.count(F.lit(1)).alias("records"))
+    recs = staged(recs, output(spark, feed_dir, "reports/records_per_hash"))
+    fan = recs.select("m", "records", F.explode(F.sequence(F.lit(1), F.lit(max_n))).alias("n"))
+    load = fan.groupBy("n", route_index(F.col("m"), F.col("n")).alias("p")).agg(F.sum("records").alias("c"))
     grid = spark.range(1, max_n + 1).select(F.col("id").cast("int").alias("n")).select(
         "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("p")
     )
     full = grid.join(load, ["n", "p"], "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    total = recs.count()
+    total = recs.agg(F.sum("records")).first()[0] or 0
     return full.groupBy("n").agg(F.max("c").alias("max_messages"), F.count(F.when(F.col("c") == 0, True)).cast("int").alias("empty_partitions")).select(
         F.col("n").cast("int").alias("n"),
         F.col("max_messages").cast("bigint").alias("max_messages"),
         (F.lit(float(total)) / F.col("n")).alias("mean_messages"),
-        (F.col("max_messages") / (F.lit(float(total)) / F.col("n"))).alias("imbalance"),
+        F.try_divide("max_messages", F.lit(float(total)) / F.col("n")).alias("imbalance"),
         "empty_partitions",
     )
 
@@ -317,22 +307,18 @@ def export_changes_by_table_hour(spark: SparkSession, feed_dir: str) -> DataFram
     path = output(spark, feed_dir, "exports/changes_by_table_hour")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning on (folder, seq) splits a busy table-hour over several writer tasks;
-    # the records are kept so its input sample does not re-run the normalization.
-    kept = recs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            kept.repartitionByRange(n, "db_name", "table_name", "hour", "seq")
-            .sortWithinPartitions("db_name", "table_name", "hour", "seq")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("db_name", "table_name", "hour")
-            .parquet(path)
-        )
-    finally:
-        kept.unpersist()
-    # Declared schema: partition values stay text even when a name looks numeric.
-    written = spark.read.schema(recs.schema).option("basePath", path).parquet(path)
-    return written.groupBy(
+    # the records are staged so its input sample does not re-run the normalization.
+    records = staged(recs, f"{path}-staged")
+    (
+        records.repartitionByRange(n, "db_name", "table_name", "hour", "seq")
+        .sortWithinPartitions("db_name", "table_name", "hour", "seq")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("db_name", "table_name", "hour")
+        .parquet(path)
+    )
+    # Folders of earlier runs may hold tables that are no longer captured, so this run's records are summed up.
+    return records.groupBy(
         "db_name",
         "table_name",
         F.to_timestamp(F.col("hour"), "yyyy-MM-dd'T'HH").alias("hour_start"),
@@ -360,9 +346,9 @@ def deleted_rows_archive(spark: SparkSession, feed_dir: str) -> DataFrame:
     schema = "seq bigint, db_name string, table_name string, key string, deleted_at timestamp, row_json string, deleted_date date"
     new = rows
     if path_exists(spark, path):
-        # One row per day of the feed: a bounded list, used for partition pruning.
-        dates = [r[0] for r in rows.select("deleted_date").distinct().collect()]
-        existing = spark.read.schema(schema).parquet(path).where(F.col("deleted_date").isin(dates)).select("seq")
-        new = rows.join(existing, "seq", "left_anti")
+        existing = spark.read.schema(schema).parquet(path).select("deleted_date", "seq")
+        new = rows.join(existing, ["deleted_date", "seq"], "left_anti")
     new.write.mode("append").partitionBy("deleted_date").parquet(path)
-    return spark.read.schema(schema).parquet(path).drop("deleted_date")
+    # The archive may hold more: deletes of earlier runs over other tables.
+    archive = spark.read.schema(schema).parquet(path)
+    return archive.join(rows.select("deleted_date", "seq"), ["deleted_date", "seq"], "left_semi").drop("deleted_date")

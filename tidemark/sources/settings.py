@@ -2,9 +2,8 @@
 
 ``capture_config`` is a key/value table of job settings and
 ``topic_partitions`` lists the partitions of each output topic.  Both describe
-the deployment, not the data, so their size does not grow with the feed; the
-readers still refuse tables above a fixed bound before bringing them to the
-driver.
+the deployment, not the data, so their size does not grow with the feed; only
+the settings that the jobs use and the ids of one topic reach the driver.
 """
 
 from __future__ import annotations
@@ -12,22 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SETTINGS_ROWS = 10_000
-MAX_TOPIC_PARTITIONS = 100_000
-
-
-def _bounded_collect(df: DataFrame, bound: int, what: str) -> list:
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"{what} holds more than {bound} rows; it is not a settings table")
-    return rows
+SETTINGS_USED = (
+    "capture.database.list",
+    "capture.table.list",
+    "publish.topic",
+    "publish.keyed.topic",
+    "report.window.seconds",
+    "checkpoint.interval.ms",
+    "restart.attempts",
+    "restart.delay.ms",
+)
 
 
 def capture_settings(config: DataFrame) -> dict[str, str]:
     """Key/value settings of the capture jobs as a dict."""
-    rows = _bounded_collect(
-        config.select("config_key", "config_value"), MAX_SETTINGS_ROWS, "capture_config"
-    )
+    rows = config.where(F.col("config_key").isin(*SETTINGS_USED)).select("config_key", "config_value").collect()
     return {r["config_key"]: r["config_value"] for r in rows}
 
 
@@ -40,9 +38,5 @@ def split_list(value: str | None) -> list[str]:
 
 def partition_ids(topic_partitions: DataFrame, topic: str) -> list[int]:
     """Ascending distinct partition ids of one topic."""
-    rows = _bounded_collect(
-        topic_partitions.where(F.col("topic") == topic).select("partition_id").distinct(),
-        MAX_TOPIC_PARTITIONS,
-        f"partitions of {topic}",
-    )
+    rows = topic_partitions.where(F.col("topic") == topic).select("partition_id").distinct().collect()
     return sorted(r["partition_id"] for r in rows if r["partition_id"] is not None)

@@ -89,26 +89,26 @@ SCHEMAS = {
 }
 
 
+SCAN_PARTITIONS_CONF = "tidemark.scan.partitions"
+
+
 def table_location(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan out to as many tasks as the setting ``tidemark.scan.partitions`` says, if it is set.
 
-    A feed stored as a few large row groups would otherwise parse its JSON in
-    a handful of tasks.  Large feeds already split into more partitions than
-    slots and are returned unchanged, so this never adds a shuffle at scale.
+    It helps where a feed is stored as a few large row groups, whose JSON a
+    handful of tasks would parse.  It costs a shuffle of the raw messages.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of landed change messages with the declared schema."""
-    return spread_small_scan(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path))
+    return spread_scan(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path))
 
 
 def read_change_log_stream(
