@@ -131,16 +131,22 @@ def capture_delay_breakdown(spark: SparkSession, feed_dir: str) -> DataFrame:
 def lag_percentiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Exact nearest-rank lag percentiles (50, 95, 99) and max per database.
 
-    Delays are first counted per distinct value (a map-side combine), so the
-    ordered pass runs over distinct delays per database, not over changes.
+    Delays are counted per distinct value (a map-side combine) and summed up per
+    second, so that the distinct delays of one second are ordered in one task,
+    never all those of a database.
     """
     from pyspark.sql import Window
 
     m = metrics(spark, feed_dir)
     per_value = m.groupBy("db_name", "delay_ms").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("db_name").orderBy("delay_ms").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("db_name")
-    cum = per_value.withColumn("cum", F.sum("n").over(w)).withColumn("total", F.sum("n").over(total))
+    per_value = per_value.withColumn("second", F.floor(F.col("delay_ms") / 1000))
+    earlier = Window.partitionBy("db_name").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = per_value.groupBy("db_name", "second").agg(F.sum("n").alias("in_second"))
+    seconds = seconds.withColumn("before", F.coalesce(F.sum("in_second").over(earlier), F.lit(0)))
+    seconds = seconds.withColumn("total", F.sum("in_second").over(Window.partitionBy("db_name")))
+    w = Window.partitionBy("db_name", "second").orderBy("delay_ms").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_value.withColumn("cum", F.sum("n").over(w)).join(seconds, ["db_name", "second"])
+    cum = cum.withColumn("cum", F.col("cum") + F.col("before"))
 
     def pick(p: int) -> F.Column:
         # Smallest delay whose cumulative count reaches p% of the changes (integer arithmetic).
