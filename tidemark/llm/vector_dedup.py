@@ -1,17 +1,21 @@
 """Finds near-duplicate vectors by sorting them along random hashes.
 
-In each pass a vector gets 63 bits, the sides of random hyperplanes that it lies
-on, and vectors are sorted by these bits.  Vectors at a small angle agree in the
-first bits more often than not, so they come to lie close together, and comparing
-each with its next neighbours finds them.  Pairs missed in one pass are found in
-another; the pairs of all passes are joined, and each group is compared in full.
+A vector is hashed to the sides of random hyperplanes that it lies on, 64 bits
+for each pass.  A pass sorts the vectors by its bits.  Vectors at a small angle
+agree in the first bits more often than not, so they come to lie close together,
+and comparing each with its next neighbours finds them.  Pairs missed in one pass
+are found in another.  The passes sort and compare hashes only; the pairs of all
+passes are joined, and each group is then compared in full, on the vectors.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -22,9 +26,16 @@ SIMILARITY = 0.98
 #: A pair at the least similarity among a million vectors of one label is missed by a pass with odds of 0.6, by all with 0.003.
 PASSES = 12
 NEIGHBOURS = 64
-BITS = 63
-#: The sorted vectors are compared in runs of so many.
-RUN = 4096
+PASS_BYTES = 8
+#: Neighbours are compared by the bits of so many passes, their own first.
+COMPARED_PASSES = 4
+#: Share of bits in which vectors at the least similarity differ.
+_APART = math.acos(SIMILARITY) / math.pi
+_COMPARED_BITS = 8 * PASS_BYTES * COMPARED_PASSES
+#: Neighbours go on to the full comparison up to so many different bits: four standard deviations above those of the least similarity.
+MOST_DIFFERENT = math.ceil(_COMPARED_BITS * _APART + 4 * math.sqrt(_COMPARED_BITS * _APART * (1 - _APART)))
+#: Groups are compared in blocks of at most so many vectors.
+BLOCK_VECTORS = 4096
 
 
 def _unit_vectors(lists: pa.Array) -> np.ndarray:
@@ -36,55 +47,59 @@ def _unit_vectors(lists: pa.Array) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
-def _hashed(vectors: DataFrame, kind: str, seed: int) -> DataFrame:
-    def run(batches):
-        weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
+def _hashed(vectors: DataFrame, seed: int) -> DataFrame:
+    """The rows (vec_id, node, family, embedding) with the ``bits`` of all passes in place of the vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
-                x = _unit_vectors(part.column(2))
+                x = _unit_vectors(part.column(3))
                 size = x.shape[1]
                 if size not in planes:
-                    planes[size] = np.stack([np.random.default_rng([seed, i]).standard_normal((size, BITS)) for i in range(PASSES)])
-                for i, plane in enumerate(planes[size]):
-                    key = ((x @ plane) > 0) @ weights
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), i)), part.column(0), part.column(1), part.column(2), pa.array(key)], ["pass", "node", "family", "item", "bits"])
-
-    return vectors.select("node", "family", "item").mapInArrow(run, f"pass long, node long, family long, item {kind}, bits long")
-
-
-def candidate_links(vectors: DataFrame, kind: str, seed: int = 3) -> DataFrame:
-    """Links (a, b) between vectors (node, family, item) of one family that are neighbours in a pass and similar."""
-    order = ["pass", "family", "bits", "node"]
-    rows = _hashed(vectors, kind, seed).repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(rows.withColumn("at", F.monotonically_increasing_id()), "sorted-vectors")
-    part = F.shiftright("at", 33)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    starts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    rows = rows.withColumn("part", part).join(F.broadcast(starts), "part")
-    rows = rows.withColumn("place", F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1))
-    # The first rows of a run are compared with the end of the run before, too.
-    run_no = F.expr(f"place div {RUN}")
-    shared = (F.col("place") % RUN < NEIGHBOURS) & (F.col("place") >= RUN)
-    rows = rows.withColumn("run", F.explode(F.when(shared, F.array(run_no - 1, run_no)).otherwise(F.array(run_no))))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
-        node, family, number = (table[c].to_numpy() for c in ("node", "family", "pass"))
-        x = _unit_vectors(pa.concat_arrays(table["item"].chunks))
-        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-            same = (family[step:] == family[:-step]) & (number[step:] == number[:-step])
-            at = np.flatnonzero(same & (np.einsum("ij,ij->i", x[:-step], x[step:]) >= SIMILARITY))
-            first.append(at)
-            second.append(at + step)
-        to = smallest_linked(len(node), np.concatenate(first), np.concatenate(second))
-        moved = np.flatnonzero(to != np.arange(len(to)))
-        return pa.table({"a": node[moved], "b": node[to[moved]]})
-
-    rows = rows.select("run", "place", "pass", "family", "node", "item")
-    return rows.groupBy("run").applyInArrow(compare, "a long, b long")
+                    planes[size] = np.random.default_rng([seed, size]).standard_normal((size, 8 * PASS_BYTES * PASSES))
+                bits = np.packbits(x @ planes[size] > 0, axis=1)
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array([row.tobytes() for row in bits], pa.binary())], ["vec_id", "node", "family", "bits"])
+
+    kind = dict(vectors.dtypes)["vec_id"]
+    return vectors.select("vec_id", "node", "family", "embedding").mapInArrow(run, f"vec_id {kind}, node long, family long, bits binary")
+
+
+def candidate_links(hashed: DataFrame) -> DataFrame:
+    """Links (a, b) between the nodes of ``hashed`` (node, family, bits) that are neighbours in a pass and differ in few bits.
+
+    Vectors of one family only are linked, and only as many links are returned as join all that are found.
+    """
+    width = PASS_BYTES * COMPARED_PASSES
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane, node, bits = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width // 8), np.uint64)
+        for batch in batches:
+            for start in range(0, len(batch), 8192):
+                part = batch.slice(start, 8192)
+                old = len(node)
+                lane, node = np.append(lane, part.column(0).to_numpy()), np.append(node, part.column(2).to_numpy())
+                bits = np.concatenate([bits, np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint64).reshape(-1, width // 8)])
+                first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
+                    low = max(0, old - step)  # pairs of earlier rows have been compared
+                    different = np.bitwise_count(bits[low + step :] ^ bits[low : len(bits) - step]).sum(1)
+                    at = low + np.flatnonzero((different <= MOST_DIFFERENT) & (lane[low + step :] == lane[low : len(lane) - step]))
+                    first.append(at)
+                    second.append(at + step)
+                to = smallest_linked(len(node), np.concatenate(first), np.concatenate(second))
+                moved = np.flatnonzero(to != np.arange(len(to)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[to[moved]])], ["a", "b"])
+                lane, node, bits = lane[-NEIGHBOURS:], node[-NEIGHBOURS:], bits[-NEIGHBOURS:]
+
+    # A lane is one pass over one family; its bits come first, then those of the next passes.
+    rows = hashed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
+    turned = F.concat("bits", "bits").substr(F.col("pass") * PASS_BYTES + 1, F.lit(width))
+    rows = rows.select(F.xxhash64("pass", "family").alias("lane"), turned.alias("bits"), "node")
+    # Neighbours on both sides of a partition's edge are left to the other passes.
+    rows = rows.repartitionByRange("lane", "bits", "node").sortWithinPartitions("lane", "bits", "node")
+    return rows.mapInArrow(compare, "a long, b long")
 
 
 def _similar(items: pa.Array) -> np.ndarray:
@@ -92,26 +107,28 @@ def _similar(items: pa.Array) -> np.ndarray:
     return x @ x.T >= SIMILARITY
 
 
-def near_vectors(vectors: DataFrame) -> DataFrame:
+def near_vectors(vectors: DataFrame, seed: int = 3) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label and size are linked at a cosine of at least 0.98.  ``component_id`` is the smallest vec_id that links
     lead to, ``n_links`` the number of other rows linked directly, equal vectors included.  A vector that is null, empty or
     zero, or holds a null or a number that isn't finite, or has no label, links with nothing.
     """
-    kind = dict(vectors.dtypes)["embedding"]
     fine = "label is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(embedding, x -> x <> 0)"
     family, node = F.xxhash64("label", F.size("embedding")), F.xxhash64("label", "embedding")
-    rows = vectors.select("vec_id", "embedding", F.when(F.expr(fine), node).alias("node"), family.alias("family"))
-    rows = stored(rows, "vectors")
-    nodes = rows.where("node is not null").groupBy("node", "family", F.col("embedding").alias("item"))
-    nodes = stored(nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "distinct-vectors")
-    groups = components(candidate_links(nodes, kind)).withColumnRenamed("component", "group")
-    near = links_in_groups(groups.join(nodes, "node").select("group", "node", "copies", "item"), F.lit(1), RUN, _similar)
+    rows = vectors.select("vec_id", F.when(F.expr(fine), node).alias("node"), family.alias("family"), "embedding")
+    nodes = _hashed(rows.where("node is not null"), seed).groupBy("node", "family")
+    nodes = stored(nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.max("bits").alias("bits")), "distinct-vectors")
+    groups = components(candidate_links(nodes.select("node", "family", "bits"))).withColumnRenamed("component", "group")
+    nodes = nodes.drop("family", "bits")
+    wanted = groups.join(nodes, "node").withColumnRenamed("node", "wanted")
+    one = (F.col("node") == F.col("wanted")) & F.col("vec_id").eqNullSafe(F.col("first_id"))
+    items = rows.join(wanted, one).select("group", "node", "copies", F.col("embedding").alias("item")).dropDuplicates(["node"])
+    near = links_in_groups(stored(items, "compared-vectors"), F.lit(1), BLOCK_VECTORS, _similar)
     near = stored(near, "near-vectors")
     classes = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = near.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = nodes.drop("item", "family").join(links, "node", "left").join(classes, "node", "left")
+    nodes = nodes.join(links, "node", "left").join(classes, "node", "left")
     nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "vector-classes")
     nodes = nodes.join(nodes.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     found = rows.select("vec_id", "node").join(nodes, "node", "left")
