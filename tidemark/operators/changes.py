@@ -27,6 +27,8 @@ deduplication happens in every job that counts changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,15 +196,15 @@ def with_change_columns(valid: DataFrame) -> DataFrame:
     return out.withColumn("record_json", unescape_surrogate_pairs(record))
 
 
-def earliest_per_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: the earliest landing.
+def earliest_per_seq(df: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``seq`` and value of the columns ``also_by``: the earliest landing.
 
     Copies landing at the same instant are ranked by completeness (a copy
     carrying its message key first), then by topic, key and a hash of the
     message text, so the choice never depends on the order rows arrive in.
     A single shuffle on ``seq``; seq values are near-unique, so no group is hot.
     """
-    w = Window.partitionBy("seq").orderBy(
+    w = Window.partitionBy("seq", *also_by).orderBy(
         F.col("observed_at").asc(),
         F.col("key_json").isNull().asc(),
         F.col("topic").asc(),

@@ -49,8 +49,12 @@ def window_report(
 
     Windows are tumbling, aligned to the epoch, end exclusive, on ``observed_at``.
     """
-    agg = totals(metrics, [F.window("observed_at", duration).alias("w"), *by])
-    return agg.select(
+    return report_rows(totals(metrics, [F.window("observed_at", duration).alias("w"), *by]), by)
+
+
+def report_rows(window_totals: DataFrame, by: Sequence[str] = ("db_name",)) -> DataFrame:
+    """Report rows from the totals of each window ``w`` and group."""
+    return window_totals.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         *by,

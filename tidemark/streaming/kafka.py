@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.hashing import mixed_hash, partition_for
 from tidemark.operators.filters import capture_filter
 from tidemark.sources.tables import read_change_log_stream
-from tidemark.streaming.jobs import deduplicated_changes
+from tidemark.streaming.jobs import start_on_changes
 
 
 def routed_kafka_frame(records: DataFrame, topic: str, partitions: list[int]) -> DataFrame:
@@ -55,15 +55,13 @@ def start_publish_to_kafka(
     bootstrap_servers: str,
     checkpoint: str,
     available_now: bool = False,
+    start_ms: int | None = None,
 ) -> StreamingQuery:
     """Publish as a stream into a broker topic (``publish.topic``), routed by key."""
-    raw = read_change_log_stream(spark, landing_dir)
-    records = deduplicated_changes(raw).where(capture_filter(settings))
     topic = settings["publish.topic"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_kafka(routed_kafka_frame(batch, topic, partitions), bootstrap_servers)
+    def write(changes: DataFrame, messages: DataFrame, batch_id: int) -> None:
+        write_kafka(routed_kafka_frame(changes, topic, partitions), bootstrap_servers)
 
-    w = records.writeStream.queryName("publish_kafka").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+    raw = read_change_log_stream(spark, landing_dir)
+    return start_on_changes(raw, "publish_kafka", checkpoint, write, capture_filter(settings), start_ms, available_now)
