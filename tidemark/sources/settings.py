@@ -18,8 +18,6 @@ SETTINGS_USED = (
     "publish.keyed.topic",
     "report.window.seconds",
     "checkpoint.interval.ms",
-    "restart.attempts",
-    "restart.delay.ms",
 )
 
 
