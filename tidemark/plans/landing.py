@@ -40,16 +40,16 @@ def feed_health_by_topic(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per landed topic: rows, tombstones, heartbeats, rejected, valid, distinct changes and repeats."""
     raw = tables(spark, feed_dir).change_log()
     checked = parse_envelopes(change_messages(raw)).select("topic", "seq", F.col("reject_reason").isNull().alias("ok"))
-    valid = checked.where("ok")
-    per_seq = valid.groupBy("topic", "seq").agg(F.count(F.lit(1)).alias("n"))
-    valid_stats = per_seq.groupBy("topic").agg(F.sum("n").alias("valid"), F.count(F.lit(1)).alias("distinct_changes"))
-    rejected = checked.where(~F.col("ok")).groupBy("topic").agg(F.count(F.lit(1)).alias("rejected"))
+    per_seq = checked.groupBy("topic", "seq").agg(F.count_if("ok").alias("valid"), F.count_if(~F.col("ok")).alias("rejected"))
+    parsed = per_seq.groupBy("topic").agg(
+        F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"), F.count_if(F.col("valid") > 0).alias("distinct_changes")
+    )
     base = raw.groupBy("topic").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(is_tombstone(), True)).alias("tombstones"),
         F.count(F.when(is_heartbeat() & ~is_tombstone(), True)).alias("heartbeats"),
     )
-    out = base.join(rejected, "topic", "left").join(valid_stats, "topic", "left")
+    out = base.join(parsed, "topic", "left")
     return out.select(
         "topic",
         "row_count",

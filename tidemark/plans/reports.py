@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import mixed_hash, partition_for, route_index
@@ -16,6 +16,8 @@ from tidemark.sources.settings import partition_ids, split_list
 
 DEFAULT_START_MS = 1772425320000  # 2026-03-02 04:22:00 UTC
 MINUTE_US = 60_000_000
+HOUR_MS = 3_600_000
+NEVER = 2**63 - 1
 
 
 def metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -65,8 +67,6 @@ def run_ranges(spark: SparkSession, feed_dir: str) -> DataFrame:
     A ``latest`` run starts at its start time; a ``checkpoint`` run resumes
     where the previous run of the same job stopped.
     """
-    from pyspark.sql import Window
-
     runs = tables(spark, feed_dir).connector_runs()
     w = Window.partitionBy("job_name").orderBy("started_at", "run_id")
     prev_stop = F.lag(F.unix_millis("stopped_at")).over(w)
@@ -81,15 +81,27 @@ def run_ranges(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _in_run(es: F.Column) -> F.Column:
-    return (es >= F.col("start_ms")) & (F.col("stop_ms").isNull() | (es < F.col("stop_ms")))
+def in_time_ranges(changes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Pairs of ``changes`` (es) and the ``ranges`` [start_ms, stop_ms) they were committed in; a null stop never ends.
+
+    Ranges are split into hours, so that changes find theirs by the hour instead of being compared with all of them.
+    """
+    first, last = changes.agg(F.min("es"), F.max("es")).first()
+    if first is None:
+        first, last = 0, -1
+    start = F.greatest("start_ms", F.lit(first))
+    end = F.least(F.coalesce(F.col("stop_ms") - 1, F.lit(last)), F.lit(last))
+    hours = F.sequence(F.floor(start / HOUR_MS), F.floor(end / HOUR_MS))
+    hourly = ranges.where(F.col("start_ms").isNotNull() & (start <= end)).withColumn("hour", F.explode(hours))
+    inside = (F.col("es") >= F.col("start_ms")) & (F.col("es") < F.coalesce("stop_ms", F.lit(NEVER)))
+    return changes.withColumn("hour", F.floor(F.col("es") / HOUR_MS)).join(hourly, "hour").where(inside).drop("hour")
 
 
 def connector_run_capture(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Changes each capture run took, honouring start-from-latest and resume-from-checkpoint."""
     runs = run_ranges(spark, feed_dir)
-    recs = captured_records(spark, feed_dir).select("seq", "es")
-    hits = recs.join(runs, _in_run(F.col("es"))).groupBy("run_id").agg(
+    recs = staged(captured_records(spark, feed_dir).select("seq", "es"), output(spark, feed_dir, "reports/commit_times"))
+    hits = in_time_ranges(recs, runs.select("run_id", "start_ms", "stop_ms")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     return runs.select("run_id", "job_name").join(hits, "run_id", "left").select(
@@ -101,14 +113,26 @@ def connector_run_capture(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def uncovered_ranges(runs: DataFrame) -> DataFrame:
+    """Stretches [start_ms, stop_ms) after a job's first start in which none of its ``runs`` was capturing."""
+    first = runs.where("started_ms is not null").groupBy("job_name").agg(F.min("started_ms").alias("first_start"))
+    covered = runs.where("start_ms < coalesce(stop_ms, start_ms + 1)")
+    covered = covered.select("job_name", "start_ms", F.coalesce("stop_ms", F.lit(NEVER)).alias("stop_ms"))
+    # An empty range at the first start lets the stretch before the first covered one be found like the others.
+    covered = covered.unionByName(first.select("job_name", F.col("first_start").alias("start_ms"), F.col("first_start").alias("stop_ms")))
+    in_order = Window.partitionBy("job_name").orderBy("start_ms", "stop_ms")
+    until = F.max("stop_ms").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    following = covered.select("job_name", until.alias("until"), F.lead("start_ms").over(in_order).alias("stop_ms"))
+    gaps = following.join(first, "job_name").select("job_name", F.greatest("until", "first_start").alias("start_ms"), "stop_ms")
+    return gaps.where(F.col("start_ms") < F.coalesce("stop_ms", F.lit(NEVER)))
+
+
 def missed_changes_between_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Captured changes after a job's first start that no run of that job covered."""
-    runs = run_ranges(spark, feed_dir)
-    jobs = runs.groupBy("job_name").agg(F.min("started_ms").alias("first_start"))
     recs = captured_records(spark, feed_dir).select("seq", "db_name", "table_name", "es")
-    candidates = recs.join(F.broadcast(jobs), F.col("es") >= F.col("first_start"))
-    covered = recs.join(runs, _in_run(F.col("es"))).select("job_name", "seq")
-    return candidates.join(covered, ["job_name", "seq"], "left_anti").select("job_name", "seq", "db_name", "table_name", "es")
+    recs = staged(recs, output(spark, feed_dir, "reports/commit_times_by_table"))
+    missed = in_time_ranges(recs, uncovered_ranges(run_ranges(spark, feed_dir)))
+    return missed.select("job_name", "seq", "db_name", "table_name", "es")
 
 
 def capture_delay_breakdown(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -135,8 +159,6 @@ def lag_percentiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     second, so that the distinct delays of one second are ordered in one task,
     never all those of a database.
     """
-    from pyspark.sql import Window
-
     m = metrics(spark, feed_dir)
     per_value = m.groupBy("db_name", "delay_ms").agg(F.count(F.lit(1)).alias("n"))
     per_value = per_value.withColumn("second", F.floor(F.col("delay_ms") / 1000))
