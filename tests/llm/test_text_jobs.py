@@ -43,10 +43,11 @@ def docs(spark, rows):
 
 def test_pieces_encode_like_whole_texts():
     odd = ["", " ", "  a", "a  b ", "\n\n b", "a \n b", "<|endoftext|> y<|endoftext|>", "a b　 c", "don't  'S 12,5!?", "é ́a", "a\x1cb \x1c"]
+    odd += ["a b... c?! d. don't. it's, 5. x5. é! ́. b'! q.\n r.  s. t", "a " + "b" * 60 + ". c" + "." * 90 + " c. c, C. ."]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         whole, pieces = Tokenizer.from_file(tokenizer_path(name)), encoding.encoder(tokenizer_path(name))
         for text in odd * 2:
-            assert np.frombuffer(pieces.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_code_lengths_are_optimal_and_limited():

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.encoding import encoder
+from tidemark.llm.hashing import text_blocks
 from tidemark.llm.storage import stored
 
 LONGEST_CODE = 18
@@ -107,11 +108,13 @@ def read_bits(bits: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.ndar
 
 def _tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [np.append(np.frombuffer(encode(x.as_py() or ""), "<u4"), end_id).astype("<u4") for x in part.column(2)]
+            done = 0
+            for texts in text_blocks(batch.column(2)):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                ids = [np.frombuffer(x + end, "<u4") for x in encode(texts.to_pylist())]
                 # Ids below 65,536 need only their low halves.
                 ids = [x.astype("<u2").tobytes() + b"s" if x.max() < 1 << 16 else x.tobytes() for x in ids]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["doc_id", "tie", "ids"])

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tidemark.llm.encoding import encoder
+from tidemark.llm.hashing import text_blocks
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 SEQUENCES_AT_ONCE = 256
@@ -119,9 +120,10 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 1, size: int = 2048)
 
         def documents() -> Iterator[list[Piece]]:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = encode(text.as_py() or "") + end
-                    yield from packer.add(Piece(doc_id.as_py(), 0, ids, len(ids) // 4))
+                doc_ids = iter(batch.column(0).to_pylist())
+                for block in text_blocks(batch.column(1)):
+                    for ids in encode(block.to_pylist()):
+                        yield from packer.add(Piece(next(doc_ids), 0, ids + end, len(ids) // 4 + 1))
             yield from packer.finish()
 
         for window in documents():
