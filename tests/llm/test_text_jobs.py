@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import encoding, exact_dedup, huffman, mixing, near_dedup, packing, quality
-from tidemark.llm.storage import new_table_path
+from tidemark.llm.storage import in_written_order, new_table_path
 
 DOCS = "doc_id long, text string, lang string, source string, key string"
 
@@ -149,6 +150,19 @@ def test_packing_places_every_id_once(docs, rows):
     assert sum(sum(r.length for r in w) < 64 for w in windows.values()) <= docs.rdd.getNumPartitions()
 
 
+def test_windows_follow_the_written_order(spark):
+    path, first = new_table_path(spark, "test-order"), 0
+    for i, n in enumerate([100, 300, 900]):  # a scan takes the largest file first
+        part = spark.range(first, first + n, 1, 1).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+        part = part.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 30))  # over one window each
+        part.write.parquet(f"{path}/{i}")
+        first += n
+    docs = spark.read.parquet(*[f"{path}/{i}" for i in range(3)])
+    assert [r.doc_id for r in in_written_order(docs).collect()] == list(range(first))
+    found = corpus_pipeline.pack_windows(spark, docs, "").where("start = 0").orderBy("sequence_id").select("doc_id")
+    assert [r.doc_id for r in found.collect()] == list(range(first))
+
+
 def test_sum_of_squares_takes_the_best_level():
     packer, pick = packing.SumOfSquaresPacker(10), random.Random(1)
     for i in range(200):

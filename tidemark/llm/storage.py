@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
 
@@ -19,3 +20,14 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = new_table_path(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a table of Parquet files in the order in which Spark wrote them.
+
+    A plain scan hands files to tasks by size.  Files are named by the number of the task that wrote them, which gets a
+    sixth digit in large tables, so it is compared as a number.
+    """
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.select("*", F.struct(task, "_metadata.file_path", "_metadata.row_index").alias("written_place"))
+    return placed.orderBy("written_place").drop("written_place")
