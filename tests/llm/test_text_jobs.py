@@ -194,6 +194,18 @@ def test_selection_keeps_held_out_good_texts(spark):
     assert [quality.kth_largest(values, "v", k) for k in range(1, 7)] == [9, 5, 5, 1, -3, None]
 
 
+def test_selection_drops_long_texts_with_one_abusive_word(spark):
+    """The texts and the abusive word are made up for this test."""
+    pick = random.Random(3)
+    texts = [pick.choices(["the", "sea", "is", "calm", "and", "wide"], k=300) for _ in range(300)]
+    for words in texts[:100]:
+        words[pick.randrange(300)] = "blorfhead"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i < 100)) for i in range(0, 300, 2)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in quality.resample(docs, labels).collect()} == set(range(100, 300))
+    assert quality.resample(docs, labels, sample_size=299).count() == 200
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -5,6 +5,10 @@ labelled as good, one over all documents.  A document's importance weight is
 the ratio of its likelihoods under the two, taken over a stretch of fixed length.  Sampling without replacement in
 proportion to these weights is done with the Gumbel top-k rule: add independent
 Gumbel noise to every log weight and keep the k largest.
+
+A few abusive words vanish in such an average, so texts are also judged by their
+worst word or pair of words: one that is far more frequent among documents
+labelled as toxic than among good ones rules a text out.
 """
 
 from __future__ import annotations
@@ -26,19 +30,66 @@ PRIOR = 30
 STRETCH = 40
 
 
-def _ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the tokens and neighbouring pairs of each text, and where each text's buckets start."""
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens and neighbouring pairs of each text, and where each text's hashes start."""
     tokens, at = token_hashes(texts, WORDS_AND_MARKS)
-    both = np.zeros(2 * len(tokens), np.int64)
-    both[::2] = tokens % np.uint64(buckets)
+    both = np.zeros(2 * len(tokens), np.uint64)
+    both[::2] = tokens
     if len(tokens):
-        both[1:-1:2] = mix(tokens[:-1] + (tokens[1:] << np.uint64(1)), 2) % np.uint64(buckets)
+        both[1:-1:2] = mix(tokens[:-1] + (tokens[1:] << np.uint64(1)), 2)
     ends = np.zeros(len(both), bool)
     ends[2 * at[1:][np.diff(at) > 0] - 1] = True  # no pair starts at a text's last token
     starts = np.concatenate([[0], np.cumsum(~ends)])[2 * at]
     return both[~ends], starts
 
 
+def _among(found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the hashes ``found`` are in the sorted array ``wanted``."""
+    if not len(wanted):
+        return np.zeros(len(found), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)] == found
+
+
+def _document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """(ngram, n): the number of ``texts`` (column ``text``) that hold an n-gram, for all n-grams or the ``wanted`` ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                found, at = _ngrams(block)
+                owner = np.repeat(np.arange(len(block)), np.diff(at))
+                if wanted is not None:
+                    inside = _among(found, wanted)
+                    found, owner = found[inside], owner[inside]
+                order = np.lexsort((owner, found))
+                found, owner = found[order], owner[order]
+                new = np.ones(len(found), bool)
+                new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+                ngrams, n = np.unique(found[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ngrams.view(np.int64)), pa.array(n)], ["ngram", "n"])
+
+    return texts.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+
+
+def toxic_ngrams(toxic: DataFrame, good: DataFrame, odds: float) -> np.ndarray:
+    """Sorted hashes of the n-grams that are over ``odds`` times as frequent among the texts ``toxic`` as among ``good``.
+
+    Texts that hold an n-gram are counted, however often they repeat it, and one more is added on both sides.  So an
+    n-gram needs as many toxic examples as ``odds`` at least; only those that have them reach the driver.
+    """
+    frequent = _document_counts(toxic).where(F.col("n") + 1 > odds).toArrow()
+    ngrams, n = frequent["ngram"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(ngrams)
+    ngrams, n = ngrams[order], n[order]
+    if not len(ngrams):
+        return ngrams
+    others = _document_counts(good, ngrams).toArrow()
+    expected = np.zeros(len(ngrams))
+    expected[np.searchsorted(ngrams, others["ngram"].to_numpy().view(np.uint64))] = others["n"].to_numpy()
+    expected *= toxic.count() / max(1, good.count())
+    return ngrams[n + 1 > odds * (expected + 1)]
+
+
 def ngram_counts(docs: DataFrame, target: Column, buckets: int) -> DataFrame:
     """(bucket, target_count, raw_count) over all ``docs``; ``target`` marks rows that also count for the target."""
 
@@ -48,7 +99,8 @@ def ngram_counts(docs: DataFrame, target: Column, buckets: int) -> DataFrame:
             marked = batch.column(1).to_numpy(zero_copy_only=False)
             done = 0
             for block in text_blocks(batch.column(0)):
-                found, at = _ngram_buckets(block, buckets)
+                found, at = _ngrams(block)
+                found = (found % np.uint64(buckets)).astype(np.int64)
                 raw += np.bincount(found, minlength=buckets)
                 inside = np.repeat(marked[done : done + len(block)], np.diff(at))
                 wanted += np.bincount(found[inside], minlength=buckets)
@@ -73,21 +125,25 @@ def log_ratios(counts: DataFrame, buckets: int) -> np.ndarray:
     return np.rint(ratio / UNIT).astype(np.int64)
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
+def log_weight(text: Column, ratios: np.ndarray, barred: np.ndarray) -> Column:
     """Log importance weight of an average stretch of ``STRETCH`` n-grams of a text; 0 for empty and null texts.
 
+    It is null for texts with an n-gram whose hash is in the sorted array ``barred``.
+
     Whole documents would get weights in the power of their length, and a slight imbalance between the languages of the
     target examples would then outweigh everything else.  Texts of few n-grams are drawn towards 0.
     """
 
     @F.arrow_udf("long")
     def score(texts: pa.Array) -> pa.Array:
-        sums = [np.zeros(0, np.int64)]
+        sums, fine = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for block in text_blocks(texts):
-            found, at = _ngram_buckets(block, len(ratios))
-            total = np.concatenate([[0], np.cumsum(ratios[found])])
+            found, at = _ngrams(block)
+            hits = np.concatenate([[0], np.cumsum(_among(found, barred))])
+            fine.append(hits[at[1:]] == hits[at[:-1]])
+            total = np.concatenate([[0], np.cumsum(ratios[(found % np.uint64(len(ratios))).astype(np.int64)])])
             sums.append((total[at[1:]] - total[at[:-1]]) * STRETCH // (np.diff(at) + STRETCH // 4))
-        return pa.array(np.concatenate(sums))
+        return pa.array(np.concatenate(sums), mask=~np.concatenate(fine))
 
     return score(text) * F.lit(UNIT)
 
@@ -118,6 +174,12 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float | None:
     return high
 
 
+def _examples(labels: DataFrame, wanted: str, most: int) -> DataFrame:
+    """The ids of labelled documents for which ``wanted`` holds, at most ``most`` of them, picked by a hash."""
+    ids = labels.where(wanted).where("doc_id is not null").select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
 def resample(
     docs: DataFrame,
     labels: DataFrame,
@@ -125,6 +187,7 @@ def resample(
     sample_size: int | None = None,
     buckets: int = 10_000,
     odds: float = 20.0,
+    toxic_odds: float = 10.0,
     max_examples: int = 100_000,
     seed: int = 17,
 ) -> DataFrame:
@@ -133,18 +196,20 @@ def resample(
     Target examples are documents that ``labels`` (doc_id, quality, toxic) marks as good and not toxic, at most
     ``max_examples`` of them.  The raw model counts every document.  ``sample_size`` defaults to the number of documents
     that the raw model does not make more than ``odds`` times as likely as the target model.  Null texts count as empty; an empty text has weight
-    1.  Rows tied at the cut, such as repeated rows, all stay.  Without examples nothing can be told apart and every row stays.
+    1.  Documents with an n-gram that is more than ``toxic_odds`` times as frequent among toxic examples, again at most ``max_examples``,
+    as among target examples are never sampled.  Rows tied at the cut, such as repeated rows, all stay.  Without examples nothing can be told apart and every row stays.
     """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).withColumn("good", F.lit(True))
+    good = _examples(labels, "quality = 1 and coalesce(toxic, 0) = 0", max_examples).withColumn("good", F.lit(True))
+    toxic = _examples(labels, "toxic = 1", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")  # bounded by max_examples
     ratios = log_ratios(ngram_counts(texts, F.col("good"), buckets), buckets)
-    weighed = docs.select(F.struct("*").alias("row")).withColumn("weight", log_weight(F.col("row.text"), ratios))
+    barred = toxic_ngrams(docs.select("doc_id", "text").join(F.broadcast(toxic), "doc_id"), texts.where("good"), toxic_odds)
+    weighed = docs.select(F.struct("*").alias("row")).withColumn("weight", log_weight(F.col("row.text"), ratios, barred))
     key = F.col("weight") + gumbel_noise(F.col("row.doc_id"), F.col("row.text"), seed=seed)
     weighed = weighed.withColumn("key", key)
     keys = stored(weighed.select("weight", "key"), "sample-keys")
     if sample_size is None:
         sample_size = keys.where(F.col("weight") >= -math.log(odds)).count()
     cut = kth_largest(keys, "key", sample_size)
-    kept = weighed if cut is None and sample_size else weighed.where(F.col("key") >= F.lit(cut))
+    kept = weighed.where("key is not null" if cut is None and sample_size else F.col("key") >= F.lit(cut))
     return kept.select("row.*", F.struct(F.col("weight").alias("log_weight"), F.col("key").alias("sample_key")).alias("sampling"))
