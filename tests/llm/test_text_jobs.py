@@ -206,6 +206,17 @@ def test_selection_drops_long_texts_with_one_abusive_word(spark):
     assert quality.resample(docs, labels, sample_size=299).count() == 200
 
 
+def test_ngram_table_grows_with_the_corpus(spark):
+    words = F.transform(F.sequence(F.col("id") * 200, F.col("id") * 200 + 199), lambda x: F.hex(x))
+    docs = spark.range(3000).select(F.array_join(words, " ").alias("text"), (F.col("id") % 2 == 0).alias("good"))
+    ngrams = 3000 * (200 + 199)  # all distinct
+    slices = quality.table_slices(docs)
+    counts = quality.ngram_counts(docs, F.col("good"), slices).collect()
+    assert sum(r.raw_total for r in counts) == 2 * sum(r.target_total for r in counts) == ngrams
+    assert 0.75 * ngrams < sum(np.count_nonzero(quality.bucket_counts(r.raw)) for r in counts) <= ngrams
+    assert quality.table_slices(docs.limit(30)) == 1 < slices
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -13,21 +13,28 @@ labelled as toxic than among good ones rules a text out.
 
 from __future__ import annotations
 
+import itertools
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import WORDS_AND_MARKS, mix, text_blocks, token_hashes
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import new_table_path, stored
 
 #: Log weights are whole multiples of this fraction, so that sums never depend on their order.
 UNIT = 2.0**-20
 PRIOR = 30
 STRETCH = 40
+#: The table of log ratios is kept in slices of so many buckets, and has as many slices as the corpus needs.
+SLICE = 1 << 18
+#: A task adds up so many n-grams before it passes their counts on.
+COUNTED_AT_ONCE = 1 << 21
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,49 +97,139 @@ def toxic_ngrams(toxic: DataFrame, good: DataFrame, odds: float) -> np.ndarray:
     return ngrams[n + 1 > odds * (expected + 1)]
 
 
-def ngram_counts(docs: DataFrame, target: Column, buckets: int) -> DataFrame:
-    """(bucket, target_count, raw_count) over all ``docs``; ``target`` marks rows that also count for the target."""
+def _places(ngrams: np.ndarray, slices: int) -> np.ndarray:
+    """The bucket of each n-gram in a table of so many slices."""
+    return (ngrams >> np.uint64(32)).astype(np.int64) % slices * SLICE + (ngrams & np.uint64(SLICE - 1)).astype(np.int64)
+
+
+def table_slices(docs: DataFrame) -> int:
+    """How many slices give two buckets to each distinct n-gram of ``docs``, by a count of every 64th hash."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                found = _ngrams(block)[0]
+                found = np.unique(found[found >> np.uint64(58) == 0])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["ngram"])
+
+    return 1 + 2 * 64 * docs.select("text").mapInArrow(sample, "ngram long").distinct().count() // SLICE
+
+
+def _shrunk(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def bucket_counts(data: bytes) -> np.ndarray:
+    """The count of each bucket of a slice; they are kept compressed, as tasks hold many slices at once."""
+    return np.frombuffer(pa.decompress(data, 8 * SLICE, "zstd"), np.int64)
+
+
+def ngram_counts(docs: DataFrame, target: Column, slices: int) -> DataFrame:
+    """(slice, target_total, raw_total, target, raw) over all ``docs``; ``target`` marks rows that also count for the target.
+
+    ``bucket_counts`` unpacks the last two.  Slices without n-grams are left out.
+    """
+
+    def packed(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of the keys, twice a bucket's number and one more for the target, in a row for each slice."""
+        keys = np.sort(keys)
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, n = keys[first], np.diff(first, append=len(keys))
+        owner = keys // (2 * SLICE)
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        for start, end in itertools.pairwise([*starts, len(keys)]):
+            steps = np.diff(keys[start:end] % (2 * SLICE), prepend=0)  # small numbers, which compress well
+            data = pa.compress(np.concatenate([steps, n[start:end]]).astype("<u4").tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([owner[start]]), pa.array([end - start]), pa.array([data])], ["slice", "n", "data"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, wanted = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
+        held, size = [np.zeros(0, np.int64)], 0
         for batch in batches:
             marked = batch.column(1).to_numpy(zero_copy_only=False)
             done = 0
             for block in text_blocks(batch.column(0)):
                 found, at = _ngrams(block)
-                found = (found % np.uint64(buckets)).astype(np.int64)
-                raw += np.bincount(found, minlength=buckets)
-                inside = np.repeat(marked[done : done + len(block)], np.diff(at))
-                wanted += np.bincount(found[inside], minlength=buckets)
+                held.append(2 * _places(found, slices) + np.repeat(marked[done : done + len(block)], np.diff(at)))
                 done += len(block)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(wanted), pa.array(raw)], ["bucket", "t", "r"])
+                size += len(found)
+                if size >= COUNTED_AT_ONCE:
+                    yield from packed(np.concatenate(held))
+                    held, size = [np.zeros(0, np.int64)], 0
+        yield from packed(np.concatenate(held))
 
-    parts = docs.select("text", F.coalesce(target, F.lit(False)).alias("target"))
-    parts = parts.mapInArrow(count, "bucket long, t long, r long")
-    return parts.groupBy("bucket").agg(F.sum("t").alias("target_count"), F.sum("r").alias("raw_count"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for number, parts in itertools.groupby(rows, lambda row: row[0].as_py()):
+            total = np.zeros(2 * SLICE, np.int64)
+            for _, n, data in parts:
+                steps, counts = np.frombuffer(pa.decompress(data.as_py(), 8 * n.as_py(), "zstd"), "<u4").reshape(2, -1)
+                total[np.cumsum(steps, dtype=np.int64)] += counts
+            wanted, raw = total[1::2], total[::2] + total[1::2]
+            row = {"slice": number, "target_total": wanted.sum(), "raw_total": raw.sum(), "target": _shrunk(wanted), "raw": _shrunk(raw)}
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row.values()], list(row))
 
+    parts = docs.select("text", F.coalesce(target, F.lit(False)).alias("target")).mapInArrow(count, "slice long, n long, data binary")
+    parts = parts.repartition("slice").sortWithinPartitions("slice")
+    return parts.mapInArrow(add_up, "slice long, target_total long, raw_total long, target binary, raw binary")
 
-def log_ratios(counts: DataFrame, buckets: int) -> np.ndarray:
-    """Log likelihood ratio of each bucket, in units of ``UNIT``; one number per bucket reaches the driver.
+
+def _files(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, local files being mapped into memory, and the folder's path in it."""
+    found, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), folder
+
+
+def write_log_ratios(counts: DataFrame, path: str) -> None:
+    """Write the log likelihood ratio of each bucket, in units of ``UNIT``, to a file for each slice in the new folder ``path``.
 
     ``PRIOR`` occurrences as expected from the raw model are added to the target's, so rare n-grams say little.
     """
-    target, raw = np.zeros(buckets), np.zeros(buckets)
-    for row in counts.collect():
-        target[row.bucket], raw[row.bucket] = row.target_count, row.raw_count
-    expected = raw * (target.sum() / max(1, raw.sum()))
-    ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    return np.rint(ratio / UNIT).astype(np.int64)
+    counts = stored(counts, "ngram-counts")
+    target_total, raw_total = counts.agg(F.sum("target_total"), F.sum("raw_total")).first()
+    share = (target_total or 0) / max(1, raw_total or 0)
 
-
-def log_weight(text: Column, ratios: np.ndarray, barred: np.ndarray) -> Column:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = _files(path)
+        files.create_dir(folder)
+        for batch in batches:
+            for number, target, raw in zip(*batch.columns, strict=True):
+                target, raw = (bucket_counts(x.as_py()) for x in (target, raw))
+                ratio = np.log((target + PRIOR) / (raw * share + PRIOR))
+                with files.open_output_stream(f"{folder}/{number}") as out:
+                    out.write(np.rint(ratio / UNIT).astype("<i4").tobytes())
+            yield batch.select(["slice"])
+
+    counts.select("slice", "target", "raw").mapInArrow(write, "slice long").agg(F.max("slice")).first()
+
+
+def _looked_up(ngrams: np.ndarray, slices: int, path: str, opened: dict[int, np.ndarray]) -> np.ndarray:
+    """The log ratios of n-grams; ``opened`` keeps the slices that have been read."""
+    places = _places(ngrams, slices)
+    order = np.argsort((places // SLICE).astype(np.min_scalar_type(slices)), kind="stable")
+    places = places[order]
+    owner = places // SLICE
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    out = np.zeros(len(ngrams), np.int64)
+    for start, end in itertools.pairwise([*starts, len(places)]):
+        number = int(owner[start])
+        if number not in opened:
+            files, folder = _files(path)
+            with files.open_input_file(f"{folder}/{number}") as file:
+                opened[number] = np.frombuffer(file.read_buffer(), "<i4")
+        out[order[start:end]] = opened[number][places[start:end] % SLICE]
+    return out
+
+
+def log_weight(text: Column, path: str, slices: int, barred: np.ndarray) -> Column:
     """Log importance weight of an average stretch of ``STRETCH`` n-grams of a text; 0 for empty and null texts.
 
-    It is null for texts with an n-gram whose hash is in the sorted array ``barred``.
+    Tasks read the log ratios from the files in ``path``.  The weight is null for texts with an n-gram whose hash is in the
+    sorted array ``barred``.
 
     Whole documents would get weights in the power of their length, and a slight imbalance between the languages of the
     target examples would then outweigh everything else.  Texts of few n-grams are drawn towards 0.
     """
+    opened: dict[int, np.ndarray] = {}
 
     @F.arrow_udf("long")
     def score(texts: pa.Array) -> pa.Array:
@@ -141,7 +238,7 @@ def log_weight(text: Column, ratios: np.ndarray, barred: np.ndarray) -> Column:
             found, at = _ngrams(block)
             hits = np.concatenate([[0], np.cumsum(_among(found, barred))])
             fine.append(hits[at[1:]] == hits[at[:-1]])
-            total = np.concatenate([[0], np.cumsum(ratios[(found % np.uint64(len(ratios))).astype(np.int64)])])
+            total = np.concatenate([[0], np.cumsum(_looked_up(found, slices, path, opened))])
             sums.append((total[at[1:]] - total[at[:-1]]) * STRETCH // (np.diff(at) + STRETCH // 4))
         return pa.array(np.concatenate(sums), mask=~np.concatenate(fine))
 
@@ -185,7 +282,6 @@ def resample(
     labels: DataFrame,
     *,
     sample_size: int | None = None,
-    buckets: int = 10_000,
     odds: float = 20.0,
     toxic_odds: float = 10.0,
     max_examples: int = 100_000,
@@ -202,9 +298,10 @@ def resample(
     good = _examples(labels, "quality = 1 and coalesce(toxic, 0) = 0", max_examples).withColumn("good", F.lit(True))
     toxic = _examples(labels, "toxic = 1", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")  # bounded by max_examples
-    ratios = log_ratios(ngram_counts(texts, F.col("good"), buckets), buckets)
+    slices, path = table_slices(docs), new_table_path(docs.sparkSession, "log-ratios")
+    write_log_ratios(ngram_counts(texts, F.col("good"), slices), path)
     barred = toxic_ngrams(docs.select("doc_id", "text").join(F.broadcast(toxic), "doc_id"), texts.where("good"), toxic_odds)
-    weighed = docs.select(F.struct("*").alias("row")).withColumn("weight", log_weight(F.col("row.text"), ratios, barred))
+    weighed = docs.select(F.struct("*").alias("row")).withColumn("weight", log_weight(F.col("row.text"), path, slices, barred))
     key = F.col("weight") + gumbel_noise(F.col("row.doc_id"), F.col("row.text"), seed=seed)
     weighed = weighed.withColumn("key", key)
     keys = stored(weighed.select("weight", "key"), "sample-keys")
