@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA
 from tidemark.streaming import jobs
 
@@ -36,3 +38,35 @@ def test_start_position_is_kept_on_resume(spark, tmp_path):
     assert _normalized(spark, tmp_path, start_ms=10) == [(10, 0), (15, 1)]
     _land(spark, f"{tmp_path}/landing", (7, 2), (12, 2), (30, 2))
     assert _normalized(spark, tmp_path, start_ms=20) == [(10, 0), (12, 2), (15, 1), (30, 2)]
+
+
+def test_seen_changes_take_few_files_however_far_apart_they_lie(spark, tmp_path):
+    from tidemark.streaming.seen import not_seen, runs_before
+
+    step = 10**15
+    for batch in range(18):
+        rows = spark.range(batch * 10, batch * 10 + 15).select((F.col("id") * step).alias("seq"))  # 5 of 15 come again in the next batch
+        fresh = {r.seq // step for r in not_seen(rows, ["seq"], batch, f"{tmp_path}/seen").collect()}
+        assert fresh == set(range(batch * 10 + (5 if batch else 0), batch * 10 + 15))
+        again = {r.seq // step for r in not_seen(rows, ["seq"], batch, f"{tmp_path}/seen").collect()}
+        assert again == fresh  # a replayed batch gives what it gave
+    assert runs_before(18) == [(0, 8), (8, 8), (16, 1), (17, 1)]
+    for first, size in runs_before(18):
+        assert len(list((tmp_path / "seen" / f"batches={size}" / f"first={first}").glob("*.parquet"))) == 1
+    old = spark.createDataFrame([(3 * step,), (999 * step,)], "seq long")
+    assert [r.seq for r in not_seen(old, ["seq"], 18, f"{tmp_path}/seen").collect()] == [999 * step]
+
+
+def test_of_copies_at_one_instant_the_smallest_key_and_text_stay(spark):
+    from tidemark.operators.changes import earliest_per_seq
+
+    rows = [(1, "z", '{"id":2}', "a", T0), (1, "a", '{"id":3}', "a", T0), (1, "a", None, "a", T0), (1, "z", '{"id":2}', "b", T0), (2, "a", None, "b", T0), (2, "b", None, "a", T0)]
+    kept = earliest_per_seq(spark.createDataFrame(rows, CHANGE_LOG_SCHEMA)).orderBy("seq").collect()
+    assert [(r.topic, r.key_json, r.value_json) for r in kept] == [("z", '{"id":2}', "a"), ("b", None, "a")]
+
+
+def test_live_clock_does_not_decide_which_copy_counts(spark, tmp_path):
+    copies = [(1, "t", None, '{"after":{"id":1},"source":{"db":"%s","table":"t","ts_ms":1},"op":"c","ts_ms":1}' % db, T0 + dt.timedelta(minutes=m)) for db, m in (("d", 5), ("x", 0))]
+    spark.createDataFrame(copies, CHANGE_LOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    jobs.start_monitor(spark, f"{tmp_path}/landing", SETTINGS, f"{tmp_path}/out", f"{tmp_path}/checkpoint", clock="arrival").awaitTermination()
+    assert jobs.monitor_report(spark, f"{tmp_path}/out").count() == 0  # the first copy is of a database that isn't captured

@@ -199,24 +199,13 @@ def with_change_columns(valid: DataFrame) -> DataFrame:
 def earliest_per_seq(df: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """One row per ``seq`` and value of the columns ``also_by``: the earliest landing.
 
-    Copies landing at the same instant are ranked by completeness (a copy
-    carrying its message key first), then by topic, key and a hash of the
-    message text, so the choice never depends on the order rows arrive in.
+    Of copies landing at the same instant the one that carries its message key stays, then the one with the smallest key
+    and message text by code point, so the choice never depends on the order rows arrive in.
     A single shuffle on ``seq``; seq values are near-unique, so no group is hot.
     """
-    w = Window.partitionBy("seq", *also_by).orderBy(
-        F.col("observed_at").asc(),
-        F.col("key_json").isNull().asc(),
-        F.col("topic").asc(),
-        F.col("key_json").asc(),
-        F.col("_tie").asc(),
-    )
-    return (
-        df.withColumn("_tie", F.xxhash64("value_json"))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "_tie")
-    )
+    order = ["observed_at", F.col("key_json").isNull(), "key_json", "value_json", "topic"]
+    rank = F.row_number().over(Window.partitionBy("seq", *also_by).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def changes_of(parsed: DataFrame, keep: Column | None = None) -> DataFrame:
