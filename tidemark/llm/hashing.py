@@ -68,14 +68,14 @@ def _blank_wide_spaces(data: np.ndarray) -> np.ndarray:
     return data
 
 
-def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a string column of about ``BLOCK_BYTES`` each; one longer text is a slice of its own."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Slices of a string column of about ``size`` bytes each; one longer text is a slice of its own."""
     texts = texts.cast(pa.large_string())
     ends = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).cumsum()
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
 

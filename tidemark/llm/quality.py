@@ -15,17 +15,15 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import WORDS_AND_MARKS, mix, text_blocks, token_hashes
-from tidemark.llm.storage import new_table_path, stored
+from tidemark.llm.storage import new_table_path, shared_files, stored
 
 #: Log weights are whole multiples of this fraction, so that sums never depend on their order.
 UNIT = 2.0**-20
@@ -173,12 +171,6 @@ def ngram_counts(docs: DataFrame, target: Column, slices: int) -> DataFrame:
     return parts.mapInArrow(add_up, "slice long, target_total long, raw_total long, target binary, raw binary")
 
 
-def _files(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared folder, local files being mapped into memory, and the folder's path in it."""
-    found, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
-    return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), folder
-
-
 def write_log_ratios(counts: DataFrame, path: str) -> None:
     """Write the log likelihood ratio of each bucket, in units of ``UNIT``, to a file for each slice in the new folder ``path``.
 
@@ -189,7 +181,7 @@ def write_log_ratios(counts: DataFrame, path: str) -> None:
     share = (target_total or 0) / max(1, raw_total or 0)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _files(path)
+        files, folder = shared_files(path)
         files.create_dir(folder)
         for batch in batches:
             for number, target, raw in zip(*batch.columns, strict=True):
@@ -213,7 +205,7 @@ def _looked_up(ngrams: np.ndarray, slices: int, path: str, opened: dict[int, np.
     for start, end in itertools.pairwise([*starts, len(places)]):
         number = int(owner[start])
         if number not in opened:
-            files, folder = _files(path)
+            files, folder = shared_files(path)
             with files.open_input_file(f"{folder}/{number}") as file:
                 opened[number] = np.frombuffer(file.read_buffer(), "<i4")
         out[order[start:end]] = opened[number][places[start:end] % SLICE]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, huffman, mixing, near_dedup, packing, privacy, quality, url_filter, vector_dedup
+from tidemark.llm import decontaminate, divergence, exact_dedup, huffman, mixing, near_dedup, packing, privacy, quality, url_filter, vector_dedup
 from tidemark.llm.storage import new_table_path
 
 ABUSIVE_WORDS = r"(?i)\b(idiot|moron|pathetic|scum|stupid)\b"
@@ -78,3 +78,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _joined(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document how many of its words lie in passages of benchmark items, and which items these are."""
+    found = decontaminate.contaminated_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.sha2(F.array_join("items", ","), 256)
+    found = found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "spans")
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each source apart."""
+    return divergence.audit(_table(spark, folder, "documents"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared_files(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, local files being mapped into memory, and the folder's path in it."""
+    found, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), folder
+
+
 def in_written_order(docs: DataFrame) -> DataFrame:
     """The rows of a table of Parquet files in the order in which Spark wrote them.
 
