@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, divergence, exact_dedup, huffman, mixing, near_dedup, packing, privacy, quality, url_filter, vector_dedup
+from tidemark.llm import decontaminate, divergence, exact_dedup, hard_negatives, huffman, mixing, near_dedup, packing, privacy, quality, url_filter, vector_dedup
 from tidemark.llm.storage import new_table_path
 
 ABUSIVE_WORDS = r"(?i)\b(idiot|moron|pathetic|scum|stupid)\b"
@@ -92,3 +92,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and which words set each source apart."""
     return divergence.audit(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after the label of every seventh was changed to simulate label noise."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, F.pmod(F.col("label").cast("long") + 1, F.lit(10))).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, folder, "embeddings").withColumn("label", noisy), F.col("vec_id") % 100 == 0)
