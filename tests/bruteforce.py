@@ -26,8 +26,8 @@ def _pairs(p):
 
 
 def _landing_rank(r):
-    """Earliest landing first; at the same instant a copy carrying its key, then topic and key."""
-    return (r["observed_at"], r["key_json"] is None, r["topic"], r["key_json"] or "")
+    """Earliest landing first; at the same instant a copy carrying its key, then the smallest key and message text."""
+    return (r["observed_at"], r["key_json"] is None, r["key_json"] or "", r["value_json"])
 
 
 def reject_reason(value: str):

@@ -105,3 +105,26 @@ def with_neighbours(
     if want_next:
         out = out.withColumn("next", F.coalesce("_next_in", "_next_edge")).drop("_next_in", "_next_edge")
     return out.drop("_bucket")
+
+
+def last_before(points: DataFrame, versions: DataFrame, key: str, order_col: str, payload: list[str], bucketing: tuple[int, int]) -> DataFrame:
+    """``points`` with ``found``: the last row of ``versions`` of the same ``key`` that comes strictly before by ``order_col``.
+
+    ``found`` is a struct of ``order_col`` and ``payload``, null if there is none or the key is null.  Rows are windowed per key
+    and order bucket, and the last version of each bucket is carried on to the later ones, so neither a key with many points
+    nor one with many versions is handled by a single task.  No two versions of a key may share ``order_col``.
+    """
+    lo, width = bucketing
+    bucket = F.floor((F.greatest(F.col(order_col), F.lit(lo)) - F.lit(lo)) / F.lit(width)).alias("_bucket")
+    version = F.struct(order_col, *payload)
+    both = points.select("*", F.lit(None).cast(versions.select(version.alias("v")).schema["v"].dataType).alias("_version"), bucket)
+    versions = versions.where(F.col(key).isNotNull()).select(key, order_col, version.alias("_version"), bucket)
+    # A version at a point's own place doesn't count, so points come first.
+    inside = Window.partitionBy(key, "_bucket").orderBy(order_col, F.col("_version").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = both.where(F.col(key).isNotNull()).unionByName(versions, allowMissingColumns=True).withColumn("_is_point", F.col("_version").isNull())
+    known = known.withColumn("_inside", F.last("_version", ignorenulls=True).over(inside))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = known.groupBy(key, "_bucket").agg(F.max("_version").alias("_last")).withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier))
+    found = known.where("_is_point").join(buckets.drop("_last"), [key, "_bucket"]).withColumn("found", F.coalesce("_inside", "_carried"))
+    rest = both.where(F.col(key).isNull()).withColumn("found", F.col("_version"))
+    return found.select(*points.columns, "found").unionByName(rest.select(*points.columns, "found"))
