@@ -1,6 +1,7 @@
 """Streaming jobs over landed files that the tests make up."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -69,4 +70,67 @@ def test_live_clock_does_not_decide_which_copy_counts(spark, tmp_path):
     copies = [(1, "t", None, '{"after":{"id":1},"source":{"db":"%s","table":"t","ts_ms":1},"op":"c","ts_ms":1}' % db, T0 + dt.timedelta(minutes=m)) for db, m in (("d", 5), ("x", 0))]
     spark.createDataFrame(copies, CHANGE_LOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing")
     jobs.start_monitor(spark, f"{tmp_path}/landing", SETTINGS, f"{tmp_path}/out", f"{tmp_path}/checkpoint", clock="arrival").awaitTermination()
-    assert jobs.monitor_report(spark, f"{tmp_path}/out").count() == 0  # the first copy is of a database that isn't captured
+    assert jobs.monitor_report(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint").count() == 0  # the first copy is of a database that isn't captured
+
+
+def test_finished_windows_are_not_carried_on(spark, tmp_path):
+    def report(since=None):
+        rows = jobs.monitor_report(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", since).collect()
+        return sorted((int((r.window_start - T0).total_seconds()) // 60, r.change_count) for r in rows)
+
+    def run(*rows):
+        _land(spark, f"{tmp_path}/landing", *rows)
+        jobs.start_monitor(spark, f"{tmp_path}/landing", SETTINGS, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+        return sorted(p.name for p in (tmp_path / "out" / "open").iterdir() if p.is_dir())[-1]
+
+    run((1, 0), (2, 0), (3, 5))
+    newest = run((4, 5), (5, 1500), (1, 1500))
+    assert report() == [(0, 2), (5, 2), (1500, 1)]
+    assert spark.read.parquet(f"{tmp_path}/out/open/{newest}").count() == 1  # the window of the last message
+    run((6, 0))  # lands long after its window was finished
+    assert report() == [(0, 3), (5, 2), (1500, 1)]
+    assert report(dt.date(2026, 3, 3)) == [(1500, 1)]
+
+
+def test_readers_see_only_finished_batches(spark, tmp_path):
+    from tidemark.streaming.committed import read_committed
+
+    _land(spark, f"{tmp_path}/landing", (1, 0), (2, 0))
+    _normalized(spark, tmp_path)
+    seen = []
+
+    def write(changes, messages, batch_id):
+        changes.select("seq").write.parquet(f"{tmp_path}/half/batch_id={batch_id}/part=1")
+        if batch_id:  # half of this batch is written, and it isn't noted as finished
+            seen.extend(r.seq for r in read_committed(spark, f"{tmp_path}/half", f"{tmp_path}/half-checkpoint").collect())
+        changes.select("seq").write.parquet(f"{tmp_path}/half/batch_id={batch_id}/part=2")
+
+    for rows in ([(1, 0)], [(2, 1), (3, 1)]):
+        _land(spark, f"{tmp_path}/more", *rows)
+        jobs.start_on_changes(jobs.read_change_log_stream(spark, f"{tmp_path}/more"), "half", f"{tmp_path}/half-checkpoint", write).awaitTermination()
+    assert seen == [1, 1]
+    after = read_committed(spark, f"{tmp_path}/half", f"{tmp_path}/half-checkpoint").collect()
+    assert sorted(r.seq for r in after) == [1, 1, 2, 2, 3, 3]
+
+
+def test_order_totals_take_back_old_values(spark, tmp_path):
+    from tidemark.sources.tables import REPLICA_ROWS_SCHEMA
+    from tidemark.streaming import order_totals
+
+    def change(seq, order, op, **after):
+        image = json.dumps({"order_id": order, **after}) if op != "d" else "null"
+        return (seq, "t", f'{{"order_id":{order}}}', f'{{"before":null,"after":{image},"source":{{"db":"shop","table":"orders","ts_ms":1}},"op":"{op}","ts_ms":1}}', T0)
+
+    def totals(*changes):
+        spark.createDataFrame(list(changes), CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        order_totals.start_order_entries(spark, f"{tmp_path}/landing", f"{tmp_path}/entries", f"{tmp_path}/c1").awaitTermination()
+        order_totals.start_order_totals(spark, f"{tmp_path}/entries", f"{tmp_path}/totals", f"{tmp_path}/c2").awaitTermination()
+        found = order_totals.order_totals(spark, f"{tmp_path}/totals", f"{tmp_path}/c2").collect()
+        return {(r.status, r.currency): (r.orders, str(r.total_amount)) for r in found}
+
+    loaded = [("shop", "orders", '{"order_id":1}', '{"order_id":1,"status":"new","currency":"EUR","total":"1.10"}', T0)] * 2
+    order_totals.write_loaded_orders(spark.createDataFrame(loaded, REPLICA_ROWS_SCHEMA), f"{tmp_path}/entries")
+    first = totals(change(10, 2, "c", status="new", currency="EUR", total="2.20"), change(11, 3, "c", status=None, total=None), change(12, 4, "c", status="new", currency="EUR", total="5"))
+    assert first == {("new", "EUR"): (3, "8.30"), (None, None): (1, "0.00")}
+    second = totals(change(20, 1, "u", status="paid", currency="EUR", total="1.30"), change(21, 4, "d"), change(9, 2, "u", status="late", currency="X", total="9"), change(11, 3, "c", status=None, total=None))
+    assert second == {("new", "EUR"): (1, "2.20"), ("paid", "EUR"): (1, "1.30"), (None, None): (1, "0.00")}
