@@ -37,3 +37,27 @@ def test_only_one_json_object_is_a_message(spark):
     odd = [good.replace('"db":"shop"', '"db":1.5'), good.replace('"ts_ms":2', '"ts_ms":2.5')]
     found = {r.seq: r.reason for r in rejected_messages(_log(spark, [(None, x) for x in [*bad, *odd, good]])).collect()}
     assert found == {i: "bad_json" for i in range(len(bad))} | {len(bad): "bad_source", len(bad) + 1: "bad_source"}
+
+
+def test_null_columns_beside_deeply_nested_values(spark):
+    deep = '{"a":' * 20 + '{"x":1.10,"y":null,"t":"a:1.10 é"}' + "}" * 20
+    image = '{"id":1.50,"gone":null,"deep":%s,"text":"say \\"hi\\" :null"}' % deep
+    log = _log(spark, [(None, '{"before":null,"after":%s,%s}' % (image, SOURCE))])
+    found, expected = (json.loads(text, parse_float=str) for text in (valid_changes(log).first().after_json, image.replace('"gone":null,', "")))
+    assert found == expected
+
+
+def test_numbers_compare_by_value_and_mirror_rows_keep_theirs(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.mirror import common_columns_equal, loaded_rows
+    from tidemark.plans.columns import changed_columns
+    from tidemark.sources.tables import REPLICA_ROWS_SCHEMA
+
+    row = '{"id": 1, "n": 12345678901234567.25, "o": {"p": 1.10}}'
+    loaded = loaded_rows(spark.createDataFrame([("d", "t", '{"id":1}', row, T0)], REPLICA_ROWS_SCHEMA)).first().row
+    assert loaded == row.replace(" ", "")
+    pairs = [(loaded, loaded), ('{"a":1e5}', '{"a":100000}'), ('{"a":1.0,"b":"1.0"}', '{"a":1,"b":"1.0"}'), ('{"a":1.5}', '{"a":1.50}'), ('{"a":"1e5"}', '{"a":100000}'), ('{"a":1}', '{"a":2}')]
+    frame = spark.createDataFrame(pairs, "b string, a string")
+    found = frame.select(common_columns_equal(F.col("b"), F.col("a")), F.size(changed_columns(F.col("b"), F.col("a")))).collect()
+    assert [tuple(r) for r in found] == [(True, 0)] * 4 + [(False, 1)] * 2

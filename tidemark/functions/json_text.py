@@ -62,10 +62,25 @@ def drop_null_members(image_text: Column) -> Column:
     """The image text with its JSON-null columns left out; nested values stay whole (null stays null)."""
     kept = F.filter(image_members(image_text), lambda m: ~m.endswith(":null"))
     rebuilt = F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+    # With more brackets than the pattern has levels the image is parsed instead, which takes longer.
+    parsed = F.map_filter(image_map(quote_numbers(image_text, NUMBER_MARK)), lambda name, value: ~F.is_variant_null(value))
+    rebuilt = F.when(F.regexp_count(image_text, F.lit(r"[{\[]")) <= NESTED_LEVELS, rebuilt).otherwise(unquote_numbers(F.to_json(parsed)))
     # Most images hold no null column; they skip the member split entirely.
     return F.when(image_text.contains(":null"), rebuilt).otherwise(image_text)
 
 
+def compact_json(json_text: Column) -> Column:
+    """A JSON object in the compact form that change images have, numbers as they were written."""
+    return unquote_numbers(F.get_json_object(quote_numbers(json_text, NUMBER_MARK), "$"))
+
+
+def comparable_json(value: Column) -> Column:
+    """The JSON text of a VARIANT value, in which whole numbers look alike however they were written (``1e5``, ``100000``)."""
+    text = F.to_json(value)
+    whole = F.when(text.endswith(".0"), F.regexp_replace(text, r"\.0$", "")).otherwise(text.try_cast("double").try_cast("decimal(38,0)").cast("string"))
+    return F.when(text.rlike(r"^-?[0-9]+(\.0|(\.[0-9]+)?E[0-9]+)$"), whole).otherwise(text)
+
+
 def image_map(image_text: Column) -> Column:
     """Parse an image into ``MAP<STRING, VARIANT>``: column order and JSON kinds kept."""
     return F.from_json(image_text, IMAGE_MAP_TYPE)

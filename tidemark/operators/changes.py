@@ -164,6 +164,12 @@ def rejected_messages(raw: DataFrame) -> DataFrame:
     return rejects_of(parse_envelopes(change_messages(raw)))
 
 
+def record_text(old: Column, data: Column, rest: Column) -> Column:
+    """A change record as JSON text, from its images (null if there is none) and a struct of its other fields."""
+    images = [F.coalesce(F.concat(F.lit(f'"{name}":['), image, F.lit("],")), F.lit("")) for name, image in (("old", old), ("data", data))]
+    return unescape_surrogate_pairs(F.concat(F.lit("{"), *images, F.substring(F.to_json(rest), 2, 1 << 30)))
+
+
 def with_change_columns(valid: DataFrame) -> DataFrame:
     """Derived columns of a valid change: type, key, pk_names and record_json."""
     keys = key_map(F.col("key_json"))
@@ -176,24 +182,9 @@ def with_change_columns(valid: DataFrame) -> DataFrame:
         .withColumn("before_json", before_c)
         .withColumn("after_json", after_c)
     )
-    tail = F.to_json(
-        F.struct(
-            F.col("pk_names").alias("pkNames"),
-            F.col("key").alias("key"),
-            F.col("db_name").alias("database"),
-            F.col("es").alias("es"),
-            F.col("ts").alias("ts"),
-            F.col("table_name").alias("table"),
-            F.col("type").alias("type"),
-        )
-    )
-    record = F.concat(
-        F.lit("{"),
-        F.coalesce(F.concat(F.lit('"old":['), F.col("before_json"), F.lit("],")), F.lit("")),
-        F.coalesce(F.concat(F.lit('"data":['), F.col("after_json"), F.lit("],")), F.lit("")),
-        F.substring(tail, 2, 1 << 30),
-    )
-    return out.withColumn("record_json", unescape_surrogate_pairs(record))
+    names = {"pkNames": "pk_names", "key": "key", "database": "db_name", "es": "es", "ts": "ts", "table": "table_name", "type": "type"}
+    record = record_text(F.col("before_json"), F.col("after_json"), F.struct(*[F.col(c).alias(name) for name, c in names.items()]))
+    return out.withColumn("record_json", record)
 
 
 def earliest_per_seq(df: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -13,10 +13,12 @@ task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import drop_null_members, image_map
+from tidemark.functions.json_text import comparable_json, compact_json, drop_null_members, image_map
 from tidemark.functions.keys import key_string
 from tidemark.operators.sequence import with_neighbours
 
@@ -28,14 +30,13 @@ BASE_TYPE = "base"
 def loaded_rows(replica_rows: DataFrame) -> DataFrame:
     """Loaded mirror rows with identities; repeated copies count once.
 
-    ``get_json_object(row, '$')`` rewrites the row as canonical compact JSON,
-    the same form change images arrive in.
+    Rows are rewritten as compact JSON, the form change images arrive in.
     """
     rows = replica_rows.select(
         "db_name",
         "table_name",
         key_string(F.col("key_json")).alias("key"),
-        F.get_json_object("row_json", "$").alias("row"),
+        compact_json(F.col("row_json")).alias("row"),
     )
     return rows.groupBy(*IDENTITY).agg(F.min("row").alias("row"))
 
@@ -44,11 +45,12 @@ def keyed_changes(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("key").isNotNull())
 
 
-def state_events(loaded: DataFrame, changes: DataFrame) -> DataFrame:
+def state_events(loaded: DataFrame, changes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Loaded rows and keyed changes as one event stream per identity.
 
     Columns: identity, ``seq`` (loaded rows first), ``es`` (null for loaded
-    rows), ``type`` and ``row`` (the after image; null for deletes).
+    rows), ``type``, ``row`` (the after image; null for deletes) and the columns
+    ``extra`` of the changes (null for loaded rows).
     """
     base = loaded.select(
         *IDENTITY,
@@ -57,8 +59,8 @@ def state_events(loaded: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(BASE_TYPE).alias("type"),
         "row",
     )
-    ch = keyed_changes(changes).select(*IDENTITY, "seq", "es", "type", F.col("after_text").alias("row"))
-    return base.unionByName(ch)
+    ch = keyed_changes(changes).select(*IDENTITY, "seq", "es", "type", F.col("after_text").alias("row"), *extra)
+    return base.unionByName(ch, allowMissingColumns=True)
 
 
 def _last(cond: Column | None = None) -> Column:
@@ -114,7 +116,7 @@ def common_columns_equal(image_text: Column, row_text: Column) -> Column:
         shared = F.filter(F.map_keys(rows["a"]), lambda k: F.map_contains_key(rows["b"], k))
         return F.forall(shared, lambda k: rows["a"][k].eqNullSafe(rows["b"][k]))
 
-    a = F.transform_values(image_map(image_text), lambda k, v: F.to_json(v))
-    b = F.transform_values(image_map(row_text), lambda k, v: F.to_json(v))
+    a = F.transform_values(image_map(image_text), lambda k, v: comparable_json(v))
+    b = F.transform_values(image_map(row_text), lambda k, v: comparable_json(v))
     # As the element of an array both images are parsed once, not once for every column.
     return F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), equal)[0]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import drop_null_members
+from tidemark.functions.json_text import NUMBER_MARK, drop_null_members, quote_numbers, unquote_numbers
 from tidemark.operators.mirror import (
+    BASE_TYPE,
     IDENTITY,
     common_columns_equal,
     keyed_changes,
@@ -18,7 +19,7 @@ from tidemark.operators.mirror import (
     with_previous,
 )
 from tidemark.operators.sequence import seq_bucketing, with_neighbours
-from tidemark.plans.common import feed, output, tables, write_table
+from tidemark.plans.common import feed, output, staged, tables, write_table
 
 DEFAULT_POINT_MS = 1772420400000  # 2026-03-02 03:00:00 UTC
 DEFAULT_RANGE = (1772413200000, 1772416800000)  # 2026-03-02 01:00 to 02:00 UTC
@@ -54,22 +55,18 @@ def net_change_compaction(
 def table_row_count_delta(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per mirrored table: rows at start, changes by type, rows at the end."""
     t = tables(spark, feed_dir)
-    f = feed(spark, feed_dir)
-    loaded = loaded_rows(t.replica_rows())
-    start = loaded.groupBy("db_name", "table_name").agg(F.count(F.lit(1)).alias("rows_start"))
-    by_type = keyed_changes(f).groupBy("db_name", "table_name").agg(
-        *[F.count(F.when(F.col("type") == k, True)).alias(f"{k}s") for k in ("insert", "update", "delete", "read")]
-    )
-    end = state(state_events(loaded, f)).groupBy("db_name", "table_name").agg(F.count(F.lit(1)).alias("rows_end"))
-    j = start.join(by_type, ["db_name", "table_name"], "full").join(end, ["db_name", "table_name"], "full")
-    cols = ["rows_start", "inserts", "updates", "deletes", "reads", "rows_end"]
-    return j.select("db_name", "table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+    events = state_events(loaded_rows(t.replica_rows()), feed(spark, feed_dir))
+    kinds = {"rows_start": BASE_TYPE, "inserts": "insert", "updates": "update", "deletes": "delete", "reads": "read"}
+    rows = events.groupBy(*IDENTITY).agg(*[F.count_if(F.col("type") == kind).alias(name) for name, kind in kinds.items()], F.max(F.struct("seq", "type")).alias("last"))
+    rows_end = F.count_if(F.col("last.type") != "delete").alias("rows_end")
+    return rows.groupBy("db_name", "table_name").agg(*[F.sum(name).alias(name) for name in kinds], rows_end)
 
 
 def row_version_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every row version an insert, read or update started, with the commit times it was valid between."""
     t = tables(spark, feed_dir)
     ch = keyed_changes(feed(spark, feed_dir)).select(*IDENTITY, "seq", "es", "type", "after_json")
+    ch = staged(ch, output(spark, feed_dir, "history/changes"))  # its neighbours are found in two passes
     nxt = with_neighbours(ch, IDENTITY, "seq", ["es", "type"], seq_bucketing(t.change_log()), want_prev=False)
     return nxt.where(F.col("type") != "delete").select(
         *IDENTITY,
@@ -104,10 +101,8 @@ def row_lifetime(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _with_prior(spark: SparkSession, feed_dir: str) -> DataFrame:
     t = tables(spark, feed_dir)
-    f = feed(spark, feed_dir)
-    events = state_events(loaded_rows(t.replica_rows()), f)
-    images = keyed_changes(f).select(*IDENTITY, "seq", F.col("before_text"))
-    return with_previous(events, seq_bucketing(t.change_log())).join(images, IDENTITY + ["seq"], "left")
+    events = state_events(loaded_rows(t.replica_rows()), feed(spark, feed_dir), ["before_text"])
+    return with_previous(staged(events, output(spark, feed_dir, "checks/events")), seq_bucketing(t.change_log()))
 
 
 def before_image_continuity(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -145,14 +140,14 @@ def topic_replay_state(spark: SparkSession, feed_dir: str) -> DataFrame:
     from tidemark.plans.publish import publish_routed_messages
 
     msgs = publish_routed_messages(spark, feed_dir)
-    rec = F.from_json("value", "struct<data: array<string>, key: string, database: string, table: string, type: string>")
+    rec = F.from_json(quote_numbers(F.col("value"), NUMBER_MARK), "struct<data: array<string>, key: string, database: string, table: string, type: string>")
     parsed = msgs.select("seq", rec.alias("r")).select(
         "seq",
         F.col("r.database").alias("db_name"),
         F.col("r.table").alias("table_name"),
         F.col("r.key").alias("key"),
         F.col("r.type").alias("type"),
-        F.col("r.data")[0].alias("row"),
+        unquote_numbers(F.col("r.data")[0]).alias("row"),
     ).where(F.col("key").isNotNull())
     last = parsed.groupBy(*IDENTITY).agg(F.max(F.struct("seq", "type", "row")).alias("last"))
     return last.where(present(F.col("last"))).select(*IDENTITY, drop_null_members(F.col("last.row")).alias("row_json"))

@@ -261,7 +261,7 @@ def event_time_window_report(
     that landed strictly before it.  Late counts per database are written to a
     side table.
     """
-    m = metrics(spark, feed_dir)
+    m = staged(metrics(spark, feed_dir).select("observed_at", "es", "db_name", "size", "delay_ms"), output(spark, feed_dir, "metrics/event_time_changes"))
     marks = max_before(m.select("observed_at", "es"), "observed_at", "es", MINUTE_US)
     tagged = m.join(marks, "observed_at").withColumn(
         "late", F.coalesce(F.col("es") < F.col("max_before") - watermark_ms, F.lit(False))
@@ -361,8 +361,8 @@ def deleted_rows_archive(spark: SparkSession, feed_dir: str) -> DataFrame:
     partitions of the dates being appended, so the append is idempotent and
     its cost does not grow with the archive.
     """
-    feed_df = captured_feed(spark, feed_dir).where(F.col("type") == "delete")
-    rows = feed_df.select(
+    deletes = captured_feed(spark, feed_dir).where(F.col("type") == "delete")
+    rows = deletes.select(
         "seq",
         "db_name",
         "table_name",
@@ -370,11 +370,13 @@ def deleted_rows_archive(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.timestamp_millis("es").alias("deleted_at"),
         F.col("before_json").alias("row_json"),
     ).withColumn("deleted_date", F.to_date("deleted_at"))
+    rows = staged(rows, output(spark, feed_dir, "archive/deletes_of_this_run"))
     path = output(spark, feed_dir, "archive/deleted_rows_by_day")
     schema = "seq bigint, db_name string, table_name string, key string, deleted_at timestamp, row_json string, deleted_date date"
     new = rows
     if path_exists(spark, path):
-        existing = spark.read.schema(schema).parquet(path).select("deleted_date", "seq")
+        days = [r.deleted_date for r in rows.select("deleted_date").distinct().collect()]  # a row for each day of the feed
+        existing = spark.read.schema(schema).parquet(path).where(F.col("deleted_date").isin(days)).select("deleted_date", "seq")
         new = rows.join(existing, ["deleted_date", "seq"], "left_anti")
     new.write.mode("append").partitionBy("deleted_date").parquet(path)
     # The archive may hold more: deletes of earlier runs over other tables.
