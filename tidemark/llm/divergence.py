@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.hashing import mix, text_blocks
+from tidemark.llm.hashing import bit_table, in_table, mix, text_blocks
 from tidemark.llm.storage import stored
 from tidemark.llm.words import LETTERS, words_of
 
@@ -32,8 +32,6 @@ PRIOR = 5
 UNIT = 1_000_000_000
 #: Bytes in the first beginnings; each level multiplies them.
 FIRST_BYTES, LEVEL_FACTOR = 4, 3
-#: The bit table has so many bits for each beginning left, up to a bound.
-BITS_EACH, MOST_BITS = 32, 1 << 28
 #: Texts are counted in blocks of so many bytes.
 COUNTED_BYTES = 8 << 20
 #: Shares compared by one task at a time.
@@ -85,8 +83,7 @@ def _level(docs: DataFrame, start: int, end: int, table: np.ndarray | None) -> D
                     long = np.flatnonzero(size > start)
                     hashes = np.zeros(len(words), np.uint64)
                     hashes[long] = _beginning_hashes(words.take(pa.array(long)), start)
-                    bit = mix(hashes[code] + _language_seeds(lang)[doc]) & np.uint64(64 * len(shared.value) - 1)
-                    hit = shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+                    hit = in_table(shared.value, mix(hashes[code] + _language_seeds(lang)[doc]))
                     code, doc = code[hit], doc[hit]
                 whole = size[code] <= end
                 yield from tallied(lang, source, words, code[whole], doc[whole])
@@ -111,23 +108,16 @@ def _level(docs: DataFrame, start: int, end: int, table: np.ndarray | None) -> D
     return found.groupBy("lang", "source", "item").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
-def _bit_table(beginnings: DataFrame, length: int) -> np.ndarray | None:
-    """A bit for the hash of each beginning (lang, item) of ``length`` bytes; its size has a fixed bound.  None if there are none."""
-    n = beginnings.count()
-    if not n:
-        return None
-    bits = min(MOST_BITS, max(64, 1 << (BITS_EACH * n - 1).bit_length()))
+def _hashed(beginnings: DataFrame, length: int) -> DataFrame:
+    """The hash of each beginning (lang, item) of ``length`` bytes."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = _beginning_hashes(batch.column(1).cast(pa.large_binary()), length) + _language_seeds(batch.column(0)) if len(batch) else np.zeros(0, np.uint64)
-            bit = mix(hashes) & np.uint64(bits - 1)
-            yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["word", "bits"])
+            if len(batch):
+                hashes = mix(_beginning_hashes(batch.column(1).cast(pa.large_binary()), length) + _language_seeds(batch.column(0)))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
-    words = beginnings.select("lang", "item").mapInArrow(place, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(bits // 64, np.uint64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return table
+    return beginnings.select("lang", "item").mapInArrow(run, "hash long")
 
 
 def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -136,13 +126,13 @@ def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     ``docs`` has lang, source and text without nulls in the first two.  Each row is a document.
     """
     start, end, table, found = 0, FIRST_BYTES, None, None
-    while start == 0 or table is not None:
+    while start == 0 or table.any():
         counts = stored(_level(docs, start, end, table), "term-counts")
         whole = counts.where("source is not null")
         kept = whole.groupBy("lang", "item").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
         whole = whole.join(kept, ["lang", "item"], "left_semi").select("lang", "source", F.col("item").cast("string").alias("term"), "n")
         found = whole if found is None else found.unionByName(whole)
-        table = _bit_table(counts.where(F.col("source").isNull() & (F.col("docs") >= least)), end)
+        table = bit_table(_hashed(counts.where(F.col("source").isNull() & (F.col("docs") >= least)), end))
         start, end = end, end * LEVEL_FACTOR
     return found
 

@@ -13,8 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: A table of hashes has so many bits for each, up to a bound.
+BITS_EACH, MOST_BITS = 32, 1 << 28
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -127,3 +131,19 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     return value[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+
+
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table with a bit for each value of ``hashes`` (hash long), whose size has a fixed bound; see :func:`in_table`."""
+    bits = min(MOST_BITS, max(64, 1 << (BITS_EACH * hashes.count()).bit_length()))
+    bit = F.col("hash").bitwiseAND(F.lit(bits - 1))
+    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")).toArrow()
+    table = np.zeros(bits // 64, np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for all hashes that the table was made from, and for few others."""
+    bit = hashes.view(np.uint64) & np.uint64(64 * len(table) - 1)
+    return table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1

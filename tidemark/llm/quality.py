@@ -32,7 +32,7 @@ STRETCH = 40
 #: The table of log ratios is kept in slices of so many buckets, and has as many slices as the corpus needs.
 SLICE = 1 << 18
 #: A task adds up so many n-grams before it passes their counts on.
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 20
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

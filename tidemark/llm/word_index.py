@@ -117,7 +117,7 @@ class Shard:
 
     @classmethod
     def of(cls, texts: list[pa.Array]) -> Shard:
-        parts = [words_of(block, LETTERS_AND_DIGITS) for text in texts for block in text_blocks(text)]
+        parts = [words_of(block, LETTERS_AND_DIGITS) for text in texts for block in text_blocks(text, 1 << 20)]
         coded = pa.chunked_array([words.dictionary_encode() for words, _ in parts], pa.dictionary(pa.int32(), pa.large_binary())).unify_dictionaries()
         words = coded.chunk(0).dictionary
         sizes = np.concatenate([np.diff(at) for _, at in parts])
