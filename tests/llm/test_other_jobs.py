@@ -1,11 +1,13 @@
 """Address verdicts, near vectors, preference pairs and personal data, on rows made up for the tests."""
 
+import random
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import preference, privacy, url_filter, vector_dedup
+from tidemark.llm.spans import placed
 
 
 def test_url_verdicts(spark):
@@ -116,3 +118,25 @@ def test_terms_that_reveal_an_entity(spark):
     table = spark.createDataFrame(list(enumerate(near + filler)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in privacy.private_spans(table).collect()}
     assert all({s.value for s in found[i] if s.kind in ("term", "hint")} == {"Quirrel"} for i in range(4))
+
+
+def test_terms_far_from_the_entity(spark):
+    # An invented person named in the first line of letters that end with one address.
+    filler = "he wrote to us from there and she to them and they to him "
+    texts = [f"{w} Quirrel {filler * 40} q@x.org Quirrel" for w in ("he", "she", "they", "we")] + [filler + str(i) for i in range(60)]
+    table = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(texts + texts[:1])], "doc_id long, text string, base string, terms string")
+    found = {r.doc_id: r.spans for r in privacy.private_spans(table).collect()}
+    for i in (0, 1, 2, 3, len(texts)):
+        text = (texts + texts[:1])[i]
+        named = [(m.start(), m.end()) for m in re.finditer("Quirrel", text)]
+        assert [(s.start, s.end) for s in found[i] if s.kind == "term"] == named and len(found[i]) == 3
+    assert privacy.private_spans(table.limit(0)).count() == 0
+
+
+def test_places_of_many_pieces(spark):
+    pick = random.Random(5)
+    for n in (0, 1, 2, 7, 5000):
+        text = "".join(pick.choice(["a", "bb", "é😀"]) + " " * pick.randint(1, 3) for _ in range(n))
+        row = spark.createDataFrame([(text,)], "text string")
+        found = row.select(placed(F.regexp_extract_all("text", F.lit("[^ ]+"), F.lit(0)), F.split("text", "[^ ]+", -1))).first()[0]
+        assert [(s.start, s.end, s.value) for s in found] == [(m.start(), m.end(), m.group()) for m in re.finditer("[^ ]+", text)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.spans import running_totals
+
 TURN_START, TURN_END = "<|{}|>\n", "<|end|>\n"
 
 
@@ -23,15 +25,10 @@ def _render(turns: Column) -> Column:
 
 def _learnt_spans(turns: Column, role: str) -> Column:
     """Where the turns of ``role`` stand in the rendered text, as (start, end) in characters, their end marks included."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def add(state: Column, turn: Column) -> Column:
-        begin = state["at"] + F.length(_header(turn["role"]))
-        end = begin + F.length(_body(turn["text"]))
-        spans = F.when(turn["role"] == role, F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"))))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    return F.aggregate(turns, start, add, lambda state: state["spans"])
+    said = F.transform(turns, lambda t: F.struct(t["role"].alias("role"), F.length(_header(t["role"])).alias("header"), F.length(_body(t["text"])).alias("body")))
+    ends = running_totals(F.transform(said, lambda t: t["header"] + t["body"]))
+    spans = F.zip_with(said, ends, lambda t, end: F.struct(t["role"].alias("role"), (end - t["body"]).alias("start"), end.alias("end")))
+    return F.transform(F.filter(spans, lambda s: s["role"] == role), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
 def format_pairs(turns: DataFrame, learnt_role: str = "assistant") -> DataFrame:

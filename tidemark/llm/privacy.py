@@ -1,10 +1,10 @@
 """Finds personal data, and terms that give it away.
 
 Addresses and numbers are found by pattern.  Each distinct value is an entity to
-protect.  How much a nearby term tells about an entity is estimated from the
-corpus: their pointwise mutual information, as a share of the information that the
-entity itself carries.  Terms above a threshold are spans to remove or generalise in the
-documents that mention the entity.
+protect.  How much a term tells about an entity is estimated from all documents
+that hold either or both: their pointwise mutual information, as a share of the
+information that the entity itself carries.  Terms above a threshold are spans to
+remove or generalise in the documents that mention the entity.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.spans import placed
 from tidemark.llm.storage import stored
 
 # Possessive repeats, and starts only where a run of characters starts or the last match ended, find the same matches as
@@ -25,14 +26,25 @@ PATTERNS = {
 }
 #: A text without this character has no match.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
-#: Terms of so many characters around an entity are its context.
-CONTEXT_CHARS = 80
-#: A term must stand in so many different contexts of an entity before its figures mean anything.
-LEAST_CONTEXTS = 3
+#: A term must stand in so many different texts with an entity before its figures mean anything.
+LEAST_TEXTS = 3
 #: Shares of an entity's information from which a term that discloses them is generalised, or removed.
 GENERALISE, REMOVE = 0.7, 0.9
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
-WORD_BREAK = r"[^\p{L}\p{N}]+"
+#: Terms are words of letters, so only an email can overlap them.
+WORD = r"[\p{L}\p{M}]{2,}+"
+
+
+def _no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _of_kind(kind: Column, places: Column) -> Column:
+    return F.transform(places, lambda s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -51,21 +63,6 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: Column | str, found: Column, between: Column) -> Column:
-    """Spans of the texts ``found``, given what stands before, between and after them."""
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    kind = F.lit(kind) if isinstance(kind, str) else kind
-
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, add, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
-
-
 def with_base_spans(rows: DataFrame) -> DataFrame:
     """``rows`` (with a column text) and the array ``base`` of spans found by pattern, by kind and start."""
     for kind, pattern in PATTERNS.items():
@@ -77,26 +74,32 @@ def with_base_spans(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(f"{kind}_between", gaps)
 
     def spans(kind: str) -> Column:
-        return F.filter(_spans(kind, F.col(f"{kind}_found"), F.col(f"{kind}_between")), lambda s: _valid(kind, s["value"]))
+        found = F.filter(placed(F.col(f"{kind}_found"), F.col(f"{kind}_between")), lambda s: _valid(kind, s["value"]))
+        return F.when(F.size(f"{kind}_found") > 0, _of_kind(F.lit(kind), found)).otherwise(_no_spans())
 
+    # The text with as many @ in place of each email: words found in it never overlap one, and stand where they did.
+    hidden = F.zip_with("email_between", "email_found", lambda b, f: F.concat(b, F.coalesce(F.repeat(F.lit("@"), F.length(f)), F.lit(""))))
+    rows = rows.withColumn("other_text", F.when(F.size("email_found") > 0, F.array_join(hidden, "")).otherwise(F.col("text")))
     return rows.withColumn("base", F.concat(*map(spans, PATTERNS))).drop(*(f"{k}_{x}" for k in PATTERNS for x in ("found", "between")))
 
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+def revealing_terms(docs: DataFrame, mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """(value, term, share): terms that disclose at least ``GENERALISE`` of an entity's information.
 
-    ``mentions`` has a row (value, context) for each place where an entity stands; ``docs`` (text) is the whole corpus.
+    ``docs`` (text) is the whole corpus.  ``texts`` (text_key, copies, other_text) has each different text that mentions an
+    entity, and ``mentions`` a row (value, text_key) for each entity in it.
     """
-    contexts = mentions.groupBy("value", "context").agg(F.count("*").alias("n"))
-    words = F.explode(F.array_distinct(F.filter(F.split("context", WORD_BREAK), lambda w: F.length(w) > 1)))
-    pairs = contexts.select("value", "n", words.alias("term")).groupBy("value", "term")
-    pairs = pairs.agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    pairs = stored(pairs.join(contexts.groupBy("value").agg(F.sum("n").alias("mentions")), "value"), "term-pairs")
-    corpus = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("term")).groupBy("term").agg(F.count("*").alias("times"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    places = F.lit(max(2.0, chars / (2 * CONTEXT_CHARS)))  # as many contexts as the corpus has room for
-    tells = F.log2(F.col("together") * places / (F.col("mentions") * F.greatest("times", "together")))
-    share = tells / F.log2(F.greatest(places / F.col("mentions"), F.lit(2.0)))
+    # A term needs several texts with an entity, and so does the entity itself.
+    often = mentions.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    mentions = mentions.join(often.select("value"), "value").join(texts, "text_key")
+    mentions = stored(mentions.select("value", "copies", F.array_distinct(_words("other_text")).alias("terms")), "entity-texts")
+    pairs = mentions.select("value", "copies", F.explode("terms").alias("term")).groupBy("value", "term")
+    pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    pairs = stored(pairs.join(mentions.groupBy("value").agg(F.sum("copies").alias("mentions")), "value"), "term-pairs")
+    corpus = docs.select(F.explode(F.array_distinct(_words("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("times"))
+    n = F.lit(float(docs.count()))
+    tells = F.log2(F.col("together") * n / (F.col("mentions") * F.greatest("times", "together")))
+    share = tells / F.log2(F.greatest(n / F.col("mentions"), F.lit(2.0)))
     return pairs.join(corpus, "term").select("value", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
 
 
@@ -105,29 +108,28 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
     Kinds are email, ip, card and phone, then ``term`` for terms to remove and ``hint`` for terms to generalise; within a kind
     spans are in order.  Positions count characters from 0, ends are exclusive.  A null text counts as empty, an empty
-    text has no spans.  Terms never overlap the personal data itself.
+    text has no spans, and an empty table gives an empty one.  Terms never overlap the personal data itself.  Other columns
+    of ``docs`` play no part, whatever their names.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = rows.select("text")
-    rows = with_base_spans(rows).select("doc_id", F.xxhash64("text").alias("text_key"), "base", F.when(F.size("base") > 0, F.col("text")).alias("text"))
-    rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "personal-data")
-    hits = rows.where("text is not null")
-    near = F.expr(f"""concat(substring(text, greatest(1, m.start + 1 - {CONTEXT_CHARS}), least(m.start, {CONTEXT_CHARS})), ' ',
-                             substring(text, m.end + 1, {CONTEXT_CHARS}))""")
-    mentions = hits.select("row_id", "text", F.explode("base").alias("m")).select("row_id", "m.value", near.alias("context"))
-    terms = stored(revealing_terms(texts, mentions.select("value", "context")), "revealing-terms")
-    told = mentions.join(terms, "value").groupBy("row_id", "term").agg(F.max("share").alias("share"))
-    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), "term", F.lit(r"(?![\p{L}\p{N}])"))
-    told = told.join(hits, "row_id").withColumn("between", F.split("text", whole, -1))
-    told = told.withColumn("found", F.array_repeat("term", F.size("between") - 1))
-    kind = F.when(F.col("share") >= REMOVE, "term").otherwise("hint")
-    apart = F.filter(_spans(kind, F.col("found"), F.col("between")), lambda s: ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    more = told.select("row_id", apart.alias("spans")).groupBy("row_id").agg(F.flatten(F.collect_list("spans")).alias("more"))
-    # In order of kind, then start; "term" and "hint" follow the kinds found by pattern.
-    terms, hints = F.filter("more", lambda s: s["kind"] == "term"), F.filter("more", lambda s: s["kind"] == "hint")
-    ordered = F.concat(F.array_sort(terms), F.array_sort(hints))
-    rows = rows.drop("text").join(more, "row_id", "left")
-    return rows.select("doc_id", "text_key", "base", F.concat("base", F.coalesce(ordered, F.array().cast(f"array<{SPAN}>"))).alias("spans"))
+    all_texts = rows.select("text")
+    rows = with_base_spans(rows.withColumn("text_key", F.xxhash64("text")))
+    rows = stored(rows.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, F.col("other_text")).alias("other_text")), "personal-data")
+    hits = rows.where("other_text is not null")
+    # Copies of a text have the same spans, so each text is looked at once.
+    texts = stored(hits.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("base").alias("base"), F.first("other_text").alias("other_text")), "texts-with-data")
+    values = F.array_distinct(F.transform("base", lambda s: s["value"]))
+    mentions = texts.select("text_key", F.explode(values).alias("value"))
+    terms = stored(revealing_terms(all_texts, mentions, texts.drop("base")), "revealing-terms")
+    told = stored(mentions.join(terms, "value").groupBy("text_key", "term").agg(F.max("share").alias("share")), "told-terms")
+    words = texts.join(told.select("text_key").distinct(), "text_key", "left_semi")
+    words = words.select("text_key", F.explode(placed(_words("other_text"), F.split("other_text", WORD, -1))).alias("word"))
+    found = words.join(told, (words.text_key == told.text_key) & (words.word.value == told.term)).select(words.text_key, "share", "word")
+    spans = {"term": F.col("share") >= REMOVE, "hint": F.col("share") < REMOVE}
+    more = found.groupBy("text_key").agg(*(F.sort_array(F.collect_list(F.when(which, F.col("word")))).alias(kind) for kind, which in spans.items()))
+    more = more.select("text_key", F.concat(*(_of_kind(F.lit(kind), F.col(kind)) for kind in spans)).alias("more"))
+    found = rows.drop("other_text").join(more, "text_key", "left")
+    return found.select("doc_id", "text_key", "base", F.concat("base", F.coalesce("more", _no_spans())).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
