@@ -1,9 +1,11 @@
 """Address verdicts, near vectors, preference pairs and personal data, on rows made up for the tests."""
 
+import math
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import preference, privacy, url_filter, vector_dedup
@@ -58,6 +60,20 @@ def test_near_vectors(spark):
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_a_large_dense_label(spark):
+    """Pairs at little more than the least similarity, among vectors that all lie at a cosine of about 0.7."""
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    base = unit(unit(rng.standard_normal(64)) * 1.5 + unit(rng.standard_normal((6000, 64))))
+    aside = rng.standard_normal(base[:1500].shape)
+    aside = unit(aside - (aside * base[:1500]).sum(1, keepdims=True) * base[:1500])
+    x = np.concatenate([base, 0.981 * base[:1500] + math.sqrt(1 - 0.981**2) * aside])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x), "label": np.zeros(len(x), int)}))
+    linked = x @ x.T >= vector_dedup.SIMILARITY
+    found = sum(r.n_links for r in vector_dedup.near_vectors(table).select("n_links").collect())
+    assert 0.998 * (linked.sum() - len(x)) <= found <= linked.sum() - len(x)
+
+
 def test_preference_pairs(spark):
     turns = [
         (1, True, 0, "user", "hi"), (1, True, 1, "assistant", "hello"), (1, True, 2, "user", "more"), (1, True, 3, "assistant", "é😀"),

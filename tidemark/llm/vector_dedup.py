@@ -5,11 +5,13 @@ for each pass.  A pass sorts the vectors by its bits.  Vectors at a small angle
 agree in the first bits more often than not, so they come to lie close together,
 and comparing each with its next neighbours finds them.  Pairs missed in one pass
 are found in another.  The passes sort and compare hashes only; the pairs of all
-passes are joined, and each group is then compared in full, on the vectors.
+passes are joined, and each group is then compared in full, on the vectors.  Passes go
+on until they add hardly any links, so large and dense labels get as many as they need.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -23,8 +25,10 @@ from tidemark.llm.linking import links_in_groups, smallest_linked
 from tidemark.llm.storage import stored
 
 SIMILARITY = 0.98
-#: A pair at the least similarity among a million vectors of one label is missed by a pass with odds of 0.6, by all with 0.003.
-PASSES = 12
+#: Passes made at a time; there are always two such turns at least.
+PASSES = 6
+#: Passes end after a turn that adds at most so large a share of the links found before.
+FEW_NEW = 0.001
 NEIGHBOURS = 64
 PASS_BYTES = 8
 #: Neighbours are compared by the bits of so many passes, their own first.
@@ -47,8 +51,8 @@ def _unit_vectors(lists: pa.Array) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
-def _hashed(vectors: DataFrame, seed: int) -> DataFrame:
-    """The rows (vec_id, node, family, embedding) with the ``bits`` of all passes in place of the vector."""
+def _hashed(vectors: DataFrame, *seed: int) -> DataFrame:
+    """The rows (vec_id, node, family, embedding) with the ``bits`` of one turn of passes in place of the vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -58,7 +62,7 @@ def _hashed(vectors: DataFrame, seed: int) -> DataFrame:
                 x = _unit_vectors(part.column(3))
                 size = x.shape[1]
                 if size not in planes:
-                    planes[size] = np.random.default_rng([seed, size]).standard_normal((size, 8 * PASS_BYTES * PASSES))
+                    planes[size] = np.random.default_rng([*seed, size]).standard_normal((size, 8 * PASS_BYTES * PASSES))
                 bits = np.packbits(x @ planes[size] > 0, axis=1)
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array([row.tobytes() for row in bits], pa.binary())], ["vec_id", "node", "family", "bits"])
 
@@ -102,11 +106,28 @@ def candidate_links(hashed: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _new_links(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the ``links`` (a, b) that join nodes of different ``groups`` (node, component), as links between components."""
+    for end in ("a", "b"):
+        known = groups.select(F.col("node").alias(end), "component")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return stored(links.where("a <> b").distinct(), "new-links")
+
+
 def _similar(items: pa.Array) -> np.ndarray:
     x = _unit_vectors(items)
     return x @ x.T >= SIMILARITY
 
 
+def _compared(rows: DataFrame, nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """The links (node, root, links) within the groups, by full comparison of their vectors, and the number of links."""
+    wanted = groups.withColumnRenamed("component", "group").join(nodes.select("node", "copies", "first_id"), "node").withColumnRenamed("node", "wanted")
+    one = (F.col("node") == F.col("wanted")) & F.col("vec_id").eqNullSafe(F.col("first_id"))
+    items = rows.join(wanted, one).select("group", "node", "copies", F.col("embedding").alias("item")).dropDuplicates(["node"])
+    near = stored(links_in_groups(stored(items, "compared-vectors"), F.lit(1), BLOCK_VECTORS, _similar), "near-vectors")
+    return near, near.agg(F.sum("links")).first()[0] or 0
+
+
 def near_vectors(vectors: DataFrame, seed: int = 3) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors`` (vec_id, embedding, label).
 
@@ -117,15 +138,24 @@ def near_vectors(vectors: DataFrame, seed: int = 3) -> DataFrame:
     fine = "label is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(embedding, x -> x <> 0)"
     family, node = F.xxhash64("label", F.size("embedding")), F.xxhash64("label", "embedding")
     rows = vectors.select("vec_id", F.when(F.expr(fine), node).alias("node"), family.alias("family"), "embedding")
-    nodes = _hashed(rows.where("node is not null"), seed).groupBy("node", "family")
+    usable = rows.where("node is not null")
+    nodes = _hashed(usable, seed, 0).groupBy("node", "family")
     nodes = stored(nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.max("bits").alias("bits")), "distinct-vectors")
-    groups = components(candidate_links(nodes.select("node", "family", "bits"))).withColumnRenamed("component", "group")
+
+    def hashed(turn: int) -> DataFrame:
+        return _hashed(usable, seed, turn).groupBy("node", "family").agg(F.max("bits").alias("bits")) if turn else nodes.select("node", "family", "bits")
+
+    groups = components(candidate_links(hashed(0)))
+    near, n_near = _compared(rows, nodes, groups)
+    for turn in itertools.count(1):
+        new = _new_links(candidate_links(hashed(turn)), groups)
+        if new.isEmpty():
+            break
+        groups, before = components(new.unionByName(groups.toDF("a", "b"))), n_near
+        near, n_near = _compared(rows, nodes, groups)
+        if n_near - before <= FEW_NEW * before:
+            break
     nodes = nodes.drop("family", "bits")
-    wanted = groups.join(nodes, "node").withColumnRenamed("node", "wanted")
-    one = (F.col("node") == F.col("wanted")) & F.col("vec_id").eqNullSafe(F.col("first_id"))
-    items = rows.join(wanted, one).select("group", "node", "copies", F.col("embedding").alias("item")).dropDuplicates(["node"])
-    near = links_in_groups(stored(items, "compared-vectors"), F.lit(1), BLOCK_VECTORS, _similar)
-    near = stored(near, "near-vectors")
     classes = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = near.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = nodes.join(links, "node", "left").join(classes, "node", "left")
