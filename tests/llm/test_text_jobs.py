@@ -116,6 +116,21 @@ def test_near_copies(docs, rows):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == expected
 
 
+def test_near_copies_in_a_large_dense_group(spark):
+    """Texts made from one template by changing up to five words, so that some pairs are just similar enough and some aren't."""
+    pick = random.Random(1)
+    rows = []
+    for i in range(500):
+        words = [f"w{j}" for j in range(300)]
+        for at in pick.sample(range(300), pick.choice([2, 3, 4, 4, 4, 5])):
+            words[at] = f"x{pick.getrandbits(60)}"
+        rows.append((i, " ".join(words)))
+    expected = near_classes(rows)
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    n_links = sum(n for *_, n in expected)
+    assert 0.99 * n_links <= sum(r.n_links for r in found) <= n_links < 0.9 * 500 * 499
+
+
 def test_mixing_keeps_rows_and_stays_within_one_block(spark):
     sizes = {"a": 400, "b": 90, None: 60, "c": 1}
     docs = spark.createDataFrame([(i, f"t{i}", s) for s, n in sizes.items() for i in range(n)] + [(0, "t0", "a")], "doc_id long, text string, source string")
