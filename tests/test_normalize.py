@@ -145,3 +145,12 @@ def test_record_bytes_keep_source_number_text_and_raw_utf8(spark):
     want = '{"data":[{"w":15.0,"n":"x 😀","q":"3"}],"database":"d","es":1,"ts":2,"table":"t","type":"insert"}'
     assert rec["record_json"] == want
     assert rec["n"] == len(want.encode("utf-8"))
+
+
+def test_fields_of_an_envelope_are_taken_before_they_are_unpacked(spark):
+    from tidemark.operators.changes import parse_envelopes
+    from tidemark.sources.tables import CHANGE_LOG_SCHEMA
+
+    plan = parse_envelopes(spark.createDataFrame([], CHANGE_LOG_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    unpacked = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert "try_variant_get" not in unpacked
