@@ -326,3 +326,14 @@ def test_schema_version_usage(spark, feed_dir, model):
         groups[(r["db"], r["table"], version)].append(r["es"])
     got = {(r["db_name"], r["table_name"], r["version"]): (r["changes"], r["first_es"], r["last_es"]) for r in columns.schema_version_usage(spark, feed_dir).collect()}
     assert got == {k: (len(v), min(v), max(v)) for k, v in groups.items()}
+
+
+def test_partition_load_is_planned_without_reading_the_feed(spark, tmp_path):
+    from tidemark.sources.tables import CAPTURE_CONFIG_SCHEMA, TOPIC_PARTITIONS_SCHEMA
+
+    config = [("publish.topic", "t"), ("capture.database.list", "d"), ("capture.table.list", "d.t")]
+    spark.createDataFrame(config, CAPTURE_CONFIG_SCHEMA).write.parquet(f"{tmp_path}/capture_config.parquet")
+    spark.createDataFrame([("t", 0, 1)], TOPIC_PARTITIONS_SCHEMA).write.parquet(f"{tmp_path}/topic_partitions.parquet")
+    (tmp_path / "change_log.parquet").mkdir()
+    (tmp_path / "change_log.parquet" / "part-0.parquet").write_text("made up for this test: reading it fails")
+    assert reports.partition_load(spark, str(tmp_path)).columns == ["partition", "messages", "total_bytes", "keyless", "share"]
