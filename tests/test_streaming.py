@@ -134,3 +134,12 @@ def test_order_totals_take_back_old_values(spark, tmp_path):
     assert first == {("new", "EUR"): (3, "8.30"), (None, None): (1, "0.00")}
     second = totals(change(20, 1, "u", status="paid", currency="EUR", total="1.30"), change(21, 4, "d"), change(9, 2, "u", status="late", currency="X", total="9"), change(11, 3, "c", status=None, total=None))
     assert second == {("new", "EUR"): (1, "2.20"), ("paid", "EUR"): (1, "1.30"), (None, None): (1, "0.00")}
+
+
+def test_seen_changes_are_noted_once_however_often_a_batch_repeats_them(spark, tmp_path):
+    from tidemark.streaming.seen import not_seen
+
+    rows = spark.createDataFrame([(1,), (1,), (2,)], "seq long")
+    assert sorted(r.seq for r in not_seen(rows, ["seq"], 0, f"{tmp_path}/seen").collect()) == [1, 1, 2]
+    noted = spark.read.parquet(f"{tmp_path}/seen/batches=1/first=0").collect()
+    assert sorted(r.seq for r in noted) == [1, 2]
