@@ -143,3 +143,20 @@ def test_seen_changes_are_noted_once_however_often_a_batch_repeats_them(spark, t
     assert sorted(r.seq for r in not_seen(rows, ["seq"], 0, f"{tmp_path}/seen").collect()) == [1, 1, 2]
     noted = spark.read.parquet(f"{tmp_path}/seen/batches=1/first=0").collect()
     assert sorted(r.seq for r in noted) == [1, 2]
+
+
+def test_publish_works_out_its_messages_once(spark, tmp_path, monkeypatch):
+    texts = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        texts.add(1)
+        return text
+
+    plain = jobs.with_change_columns
+    monkeypatch.setattr(jobs, "with_change_columns", lambda changes: plain(changes).withColumn("record_json", counted("record_json")))
+    _land(spark, f"{tmp_path}/landing", *[(s, 0) for s in range(20)])
+    settings = {**SETTINGS, "publish.topic": "t"}
+    jobs.start_publish(spark, f"{tmp_path}/landing", settings, [0, 1], f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 20
+    assert texts.value == 20
