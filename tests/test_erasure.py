@@ -69,3 +69,12 @@ def test_an_interrupted_replacement_is_finished(spark, feed_dir, tmp_path, monke
 
 def test_the_job_returns_the_whole_archive(spark, feed_dir):
     assert _rows(erasure.erase_deleted_customers(spark, feed_dir)) == _expected(feed_dir)
+
+
+def test_a_large_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "TASK_ROWS", 5)
+    nothing = ["null string type", "null string key", "null array<string> pk_names", "null bigint ts", "null timestamp observed_at"]
+    columns = ["id seq", "'crm' db_name", "'tags' table_name", "0L es", "'{}' record_json", *[f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[2]}" for c in nothing]]
+    erasure.write_archive(spark.range(60).selectExpr(*columns), f"{tmp_path}/archive")
+    files = list((tmp_path / "archive").rglob("*.parquet"))
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions")) and erasure.read_archive(spark, f"{tmp_path}/archive").count() == 60

@@ -21,6 +21,8 @@ from tidemark.plans.normalize import normalize_changes
 from tidemark.streaming.committed import numbered
 
 FOLDERS = ["db_name", "table_name", "day"]
+#: A task writes at most about so many records.
+TASK_ROWS = 250_000
 RECORD = "old array<string>, data array<string>, pkNames array<string>, key string, database string, es bigint, ts bigint, table string, type string"
 ARCHIVE = (
     "seq bigint, type string, key string, pk_names array<string>, es bigint, ts bigint, observed_at timestamp, record_json string, "
@@ -35,8 +37,8 @@ def write_archive(records: DataFrame, archive: str) -> None:
 
 
 def _write(rows: DataFrame, archive: str) -> None:
-    """Put rows in place of the archive folders they belong to; a busy folder is written by several tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Put rows, read from a table, in place of the archive folders they belong to; a busy folder is written by several tasks."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TASK_ROWS))
     ordered = rows.repartitionByRange(tasks, *FOLDERS, "seq").sortWithinPartitions(*FOLDERS, "seq")
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FOLDERS).parquet(archive)
 
@@ -93,7 +95,8 @@ def erase_customers(spark: SparkSession, archive: str, replica_rows: DataFrame)
     marked = owned.where("not erased").select("seq", "day", F.explode("ids").alias("id")).join(deleted, "id", "left_semi").select("seq", "day").distinct()
 
     # Whole days are written anew, with the records that stay as they are.
-    rows = customers.join(marked.select("day").distinct(), "day", "left_semi").join(marked.withColumn("marked", F.lit(True)), ["day", "seq"], "left")
+    # The days are few: sent to every task, they don't gather a day's records in one.
+    rows = customers.join(F.broadcast(marked.select("day").distinct()), "day", "left_semi").join(marked.withColumn("marked", F.lit(True)), ["day", "seq"], "left")
     only_id = [F.when(F.col(f"record.{name}").isNotNull(), F.concat(F.lit("{"), F.coalesce(_id_member(F.col(f"record.{name}")[0]), F.lit("")), F.lit("}"))) for name in ("old", "data")]
     emptied = record_text(*only_id, F.col("record").dropFields("old", "data"))
     rows = rows.withColumn("record_json", F.when(F.col("marked"), emptied).otherwise(F.col("record_json"))).withColumn("erased", F.col("erased") | F.coalesce("marked", F.lit(False)))
