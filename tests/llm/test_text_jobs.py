@@ -116,6 +116,30 @@ def test_near_copies(docs, rows):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == expected
 
 
+def test_similar_sketches_of_a_large_bucket_are_joined_wherever_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "STEPS", 1)
+    rng = np.random.default_rng(5)
+    tokens = rng.integers(0, 2**31, (600, near_dedup.TOKENS), dtype=np.uint32) * 2
+    tokens[:, 12:36] = tokens[0, 12:36]  # what all sets share is too little to link them
+    tokens[300:, 36:] = tokens[:300, 36:]  # each set has one partner, with another start
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "node long, sketch binary")
+    found = near_dedup.components(near_dedup.candidate_links(sets, 0.9)).collect()
+    assert sorted((r.node, r.component) for r in found) == [(i, i % 300) for i in range(600)]
+
+
+def test_a_dense_bucket_with_few_others_is_not_split_again(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    tokens = np.repeat(rng.integers(0, 2**31, (1, near_dedup.TOKENS), dtype=np.uint32) * 2, 420, axis=0)
+    tokens[np.arange(400), rng.integers(0, 64, 400)] = 2  # 400 sets much alike
+    tokens[400:, 20:] = rng.integers(0, 2**31, (10, 44), dtype=np.uint32).repeat(2, axis=0) * 2  # ten pairs that share a little with them
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "node long, sketch binary")
+    split, steps = near_dedup._split, []
+    monkeypatch.setattr(near_dedup, "_split", lambda members: steps.append(1) or split(members))
+    found = near_dedup.components(near_dedup.candidate_links(sets, 0.9999)).collect()
+    assert sorted((r.node, r.component) for r in found) == [(i, 0 if i < 400 else i - i % 2) for i in range(420)]
+    assert len(steps) == 1
+
+
 def test_near_copies_in_a_large_dense_group(spark):
     """Texts made from one template by changing up to five words, so that some pairs are just similar enough and some aren't."""
     pick = random.Random(1)

@@ -5,8 +5,9 @@ sampled tokens.  A run of the join gives each set a path of tokens: a hash of th
 path so far picks about two of the set's tokens, and sets that pick the same
 token go on together.  Similar sets share most tokens and so stay together;
 others part after a step or two.  Small buckets are compared outright, large ones
-are split again.  Runs are independent, and there are as many as the target recall
-needs.  What the join brings together is then compared exactly, on the whole sets.
+are split again until links join nearly all of their sets, and what stays large to
+the end is compared in blocks.  Runs are independent, and there are as many as the
+target recall needs.  What the join brings together is then compared exactly, on the whole sets.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ SIMILARITY = 0.8
 TOKENS = 64
 #: Tokens that a set picks at each step of a path, on average.
 PICKED = 2.0
-STEPS = 4
+#: Sets that share less than half of their tokens part long before the last step.
+STEPS = 8
 SMALL_BUCKET = 32
 #: Share of equal sketch tokens from which sets are compared exactly: five standard deviations below the least similarity.
 SKETCH_SIMILARITY = SIMILARITY - 5 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
@@ -102,11 +104,11 @@ def _similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return both >= SKETCH_SIMILARITY * ((a != EMPTY) | (b != EMPTY)).sum(1)
 
 
-def _compare_buckets(members: DataFrame, *keys: str) -> DataFrame:
-    """Links (a, b) that join similar sketches among the rows (node, path, sketch) with equal ``keys``.
+def _compare_buckets(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sketches of buckets among the rows (node, path, sketch, same).
 
-    Rows are compared with the next ``SMALL_BUCKET`` in the order of sketches, which is all pairs of a small bucket.  Of the
-    pairs found only enough are returned to join what they join.
+    The rows of a bucket that are ``same`` are joined already, and it has ``SMALL_BUCKET`` others at most, with which each row
+    is compared.  Of the pairs found only enough are returned to join what they join.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,24 +119,26 @@ def _compare_buckets(members: DataFrame, *keys: str) -> DataFrame:
                 old = len(node)
                 node, path = np.append(node, part.column(0).to_numpy()), np.append(path, part.column(1).to_numpy())
                 sketch = np.concatenate([sketch, _matrix(part.column(2))])
-                first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for step in range(1, SMALL_BUCKET + 1):
-                    at = np.flatnonzero(path[step:] == path[:-step]) if step < len(path) else np.zeros(0, np.int64)
-                    at = at[at + step >= old]
-                    at = at[_similar(sketch[at], sketch[at + step])]
-                    first.append(at)
-                    second.append(at + step)
+                begins = np.flatnonzero(np.append(True, path[1:] != path[:-1]))
+                begin = np.repeat(begins, np.diff(np.append(begins, len(path))))
+                first, second = [], []
+                for step in range(SMALL_BUCKET):
+                    at = old + np.flatnonzero((begin + step < np.arange(len(path)))[old:])
+                    at = at[_similar(sketch[at], sketch[begin[at] + step])]
+                    first.append(begin[at] + step)
+                    second.append(at)
                 to = smallest_linked(len(node), np.concatenate(first), np.concatenate(second))
                 moved = np.flatnonzero(to != np.arange(len(to)))
                 yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[to[moved]])], ["a", "b"])
-                node, path, sketch = node[-SMALL_BUCKET:], path[-SMALL_BUCKET:], sketch[-SMALL_BUCKET:]
+                kept = slice(begins[-1], begins[-1] + SMALL_BUCKET)
+                node, path, sketch = node[kept], path[kept], sketch[kept]
 
-    ordered = members.repartition(*keys).sortWithinPartitions("path", "sketch", "node")
+    ordered = members.repartition("path").sortWithinPartitions("path", "same", "node")
     return ordered.select("node", "path", "sketch").mapInArrow(run, "a long, b long")
 
 
-def _compare_with_one(members: DataFrame) -> DataFrame:
-    """Links from the sketches of large buckets to the bucket's first node, where they are similar."""
+def _compare_with_first(members: DataFrame) -> DataFrame:
+    """Links (a, b) from the sketches of large buckets to the bucket's first node, where they are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,29 +147,70 @@ def _compare_with_one(members: DataFrame) -> DataFrame:
                 same = pa.array(_similar(_matrix(part.column(2)), _matrix(part.column(3))))
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(same), part.column(1).filter(same)], ["a", "b"])
 
-    one = members.groupBy("path").agg(F.min(F.struct("node", "sketch")).alias("one"))
-    pairs = members.join(one, "path").select("node", "one.node", "sketch", "one.sketch").toDF("a", "b", "s", "t")
-    # Similar sets meet on many paths, and most of these have the same first node.
-    return pairs.where("a <> b").dropDuplicates(["a", "b"]).mapInArrow(run, "a long, b long")
+    first = members.groupBy("path").agg(F.min(F.struct("node", "sketch")).alias("first"))
+    pairs = members.join(first, "path").select("node", "first.node", "sketch", "first.sketch").toDF("a", "b", "s", "t")
+    return pairs.where("a <> b").mapInArrow(run, "a long, b long")
+
+
+def _not_joined(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of buckets that ``links`` don't join as a whole.
+
+    ``same`` marks the largest part of a bucket that they do join, and ``others`` counts the rest of it.
+    """
+    joined = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = joined.groupBy("path", "component").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("part"), F.sum("n").alias("size"))
+    parts = parts.select("path", F.col("part.component").alias("largest"), (F.col("size") - F.col("part.n")).alias("others")).where("others > 0")
+    return joined.join(parts, "path").select("node", "path", "sketch", F.expr("component = largest").alias("same"), "others")
+
+
+def _similar_sketches(sketches: pa.Array) -> np.ndarray:
+    """Which of the sketches are similar, as a matrix."""
+    tokens = _matrix(sketches)
+    both, either = np.zeros((2, len(tokens), len(tokens)), np.uint8)
+    for token in tokens.T:
+        filled = token != EMPTY
+        both += (token[:, None] == token[None, :]) & filled
+        either += filled[:, None] | filled[None, :]
+    return both >= SKETCH_SIMILARITY * either
+
+
+def _compare_all(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sketches of buckets of any size, by comparing all pairs in blocks.
+
+    Paths often lead the same sets together; of buckets with the same members one is compared.
+    """
+    buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    buckets = buckets.groupBy("size", "nodes").agg(F.min("path").alias("path")).select("path")
+    items = members.join(buckets, "path").select(F.col("path").alias("group"), "node", F.lit(1).cast("long").alias("copies"), F.col("sketch").alias("item"))
+    return links_in_groups(items, F.lit(1), BLOCK_CHARS, _similar_sketches).where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
 def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
-    """Links (a, b) that join all sets (node, sketch) which the chosen-path join finds similar by their sketches."""
+    """Links (a, b) that join all sets (node, sketch) which the chosen-path join finds similar by their sketches.
+
+    Large buckets are compared with their first set.  If few sets of a bucket are then not joined to the others, these few are
+    compared with the whole bucket, which goes no further.  Else it is split again; all pairs are compared in buckets that
+    stay large to the last step.
+    """
     members = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(recall)).cast("long"))))
     links = None
-    for step in range(STEPS):
+    for _ in range(STEPS):
         paths = stored(_split(members), "paths")
         sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         members = stored(paths.join(sizes, "path").join(sets, "node"), "buckets")
-        large = members.where(F.col("size") > SMALL_BUCKET).drop("size")
-        found = _compare_buckets(members.where(F.col("size") <= SMALL_BUCKET), "path").unionByName(_compare_with_one(large))
-        if step + 1 == STEPS:
-            found = found.unionByName(_compare_buckets(large.withColumn("token", F.substring("sketch", 1, 4)), "path", "token"))
+        small = members.where(F.col("size") <= SMALL_BUCKET).withColumn("same", F.lit(False))
+        large = members.where(F.col("size") > SMALL_BUCKET)
+        found = stored(_compare_buckets(small).unionByName(_compare_with_first(large)).distinct(), "found-links")
         links = found if links is None else links.unionByName(found)
-        members = large
         if large.isEmpty():
-            break
-    return links
+            return links
+        left = stored(_not_joined(large, links), "large-buckets")
+        links = links.unionByName(stored(_compare_buckets(left.where(F.col("others") <= SMALL_BUCKET)), "found-links"))
+        members = left.where(F.col("others") > SMALL_BUCKET).select("node", "path", "sketch")
+        if members.isEmpty():
+            return links
+    return links.unionByName(_compare_all(members))
 
 
 def _similar_texts(texts: pa.Array) -> np.ndarray:
