@@ -160,3 +160,20 @@ def test_publish_works_out_its_messages_once(spark, tmp_path, monkeypatch):
     jobs.start_publish(spark, f"{tmp_path}/landing", settings, [0, 1], f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 20
     assert texts.value == 20
+
+
+def test_only_messages_that_may_repeat_a_change_are_shuffled(spark, tmp_path, monkeypatch):
+    from tidemark.streaming import seen
+
+    def batch(*rows):
+        messages = [(seq, "t", None, text, T0 + dt.timedelta(minutes=m)) for seq, text, m in rows]
+        return spark.createDataFrame(messages, CHANGE_LOG_SCHEMA)
+
+    first = batch((1, "a", 0), (2, "late", 5), (2, "early", 1), (None, "b", 3), (None, "a", 2))
+    second = batch((1, "again", 9), (3, "c", 9), (4, "late", 9), (4, "early", 8), (2, "again", 9), (2, "again", 9), (None, "c", 9))
+    marked = {(r.seq, r.repeated) for r in seen.not_seen(first, ["seq"], 0, f"{tmp_path}/marked").collect()}
+    assert marked == {(1, False), (2, True), (None, True)}
+    for sent in (seen.SENT_KEYS, 0):  # the second time there are too many keys to send them to the rows
+        monkeypatch.setattr(seen, "SENT_KEYS", sent)
+        found = [{(r.seq, r.value_json) for r in jobs.first_landings(rows, i, f"{tmp_path}/seen-{sent}").collect()} for i, rows in enumerate((first, second))]
+        assert found == [{(1, "a"), (2, "early"), (None, "a")}, {(3, "c"), (4, "early"), (None, "c")}]
