@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidemark.llm import encoding, exact_dedup, huffman, mixing, near_dedup, packing, quality
-from tidemark.llm.storage import in_written_order, new_table_path
+from tidemark.llm import components, encoding, exact_dedup, huffman, mixing, near_dedup, packing, quality
+from tidemark.llm.storage import in_written_order, new_table_path, stored
 
 DOCS = "doc_id long, text string, lang string, source string, key string"
 
@@ -140,6 +140,31 @@ def test_a_dense_bucket_with_few_others_is_not_split_again(spark, monkeypatch):
     assert len(steps) == 1
 
 
+def test_only_large_buckets_of_similar_sets_are_compared_with_their_first(spark):
+    rng = np.random.default_rng(7)
+    tokens = rng.integers(0, 2**31, (400, near_dedup.TOKENS), dtype=np.uint32) * 2
+    tokens[:200, :60] = tokens[0, :60]
+    tokens[200:, :24] = tokens[200, :24]  # these share a passage, which is too little to link them
+    members = spark.createDataFrame([(i, i // 200, bytearray(t.tobytes()), i) for i, t in enumerate(tokens)], "node long, path long, sketch binary, component long")
+    (dense,) = near_dedup._dense_buckets(members).collect()
+    assert dense.path == 0
+    first = dense.first.node
+    assert sorted((r.a, r.b) for r in near_dedup._compare_with_first(members).collect()) == [(i, first) for i in range(200) if i != first]
+
+
+@pytest.mark.parametrize(("block", "most_tables"), [(500_000, 2), (100, 40)])
+def test_components_take_few_steps(spark, monkeypatch, block, most_tables):
+    """Chains and a star, all in one block or in many; null ends and links from a node to itself are left out."""
+    links = [(i, i + 7) for i in range(700)] + [(2000, 3000 + i) for i in range(300)] + [(5000, 5000), (None, 5001), (5002, None)]
+    tables = []
+    monkeypatch.setattr(components, "BLOCK_LINKS", block)
+    monkeypatch.setattr(components, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    found = components.components(spark.createDataFrame(links, "a long, b long").repartition(8)).collect()
+    expected = [(i, i % 7) for i in range(707)] + [(i, 2000) for i in [2000, *range(3000, 3300)]]
+    assert sorted((r.node, r.component) for r in found) == expected
+    assert len(tables) <= most_tables
+
+
 def test_near_copies_in_a_large_dense_group(spark):
     """Texts made from one template by changing up to five words, so that some pairs are just similar enough and some aren't."""
     pick = random.Random(1)

@@ -33,6 +33,8 @@ PICKED = 2.0
 #: Sets that share less than half of their tokens part long before the last step.
 STEPS = 8
 SMALL_BUCKET = 32
+#: Sets by which a large bucket is judged before all of it is compared with its first set.
+JUDGED = 8
 #: Share of equal sketch tokens from which sets are compared exactly: five standard deviations below the least similarity.
 SKETCH_SIMILARITY = SIMILARITY - 5 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
 #: Exact comparison takes groups of texts in blocks of about so many characters.
@@ -81,7 +83,7 @@ def _matrix(sketches: pa.Array) -> np.ndarray:
 
 
 def _split(members: DataFrame) -> DataFrame:
-    """The next step of the paths (node, path, sketch): a row (node, path) for each token that a set picks."""
+    """The next step of the paths (node, path, sketch, component): a row (node, path, component) for each token that a set picks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.arange(TOKENS, dtype=np.uint64) << np.uint64(32)
@@ -94,9 +96,9 @@ def _split(members: DataFrame) -> DataFrame:
                 filled = sketch != EMPTY
                 picked = filled & ((step >> np.uint64(11)) * 2.0**-53 < PICKED / np.maximum(filled.sum(1), 1)[:, None])
                 row = np.nonzero(picked)[0]
-                yield pa.RecordBatch.from_arrays([pa.array(node[row]), pa.array(mix(step[picked], 6).view(np.int64))], ["node", "path"])
+                yield pa.RecordBatch.from_arrays([pa.array(node[row]), pa.array(mix(step[picked], 6).view(np.int64)), part.column(3).take(pa.array(row))], ["node", "path", "component"])
 
-    return members.select("node", "path", "sketch").mapInArrow(run, "node long, path long")
+    return members.select("node", "path", "sketch", "component").mapInArrow(run, "node long, path long, component long")
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -137,8 +139,28 @@ def _compare_buckets(members: DataFrame) -> DataFrame:
     return ordered.select("node", "path", "sketch").mapInArrow(run, "a long, b long")
 
 
+def _dense_buckets(members: DataFrame) -> DataFrame:
+    """(path, first) of the large buckets in which sets picked at random are similar to the first, which is picked so too.
+
+    Sets that only share a passage fill large buckets without being similar.  It would gain nothing to compare these with one of them.
+    """
+
+    @F.arrow_udf("boolean")
+    def dense(first: pa.Array, picked: pa.Array) -> pa.Array:
+        first, picked = _matrix(first), _matrix(picked).reshape(-1, JUDGED, TOKENS)
+        return pa.array(sum(_similar(first, picked[:, i]).astype(int) for i in range(JUDGED)) > 1)  # one may be the first itself
+
+    picked = F.concat(*[F.min_by("sketch", F.xxhash64("node", F.lit(i))) for i in range(JUDGED)])
+    first = F.min_by(F.struct("node", "sketch", "component"), F.xxhash64("path", "node"))
+    buckets = members.groupBy("path").agg(first.alias("first"), picked.alias("picked"))
+    return buckets.where(dense("first.sketch", "picked")).select("path", "first")
+
+
 def _compare_with_first(members: DataFrame) -> DataFrame:
-    """Links (a, b) from the sketches of large buckets to the bucket's first node, where they are similar."""
+    """Links (a, b) from the sketches of large, dense buckets to the bucket's first node, where they are similar.
+
+    Sets of one ``component`` are joined already and aren't compared.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,21 +169,21 @@ def _compare_with_first(members: DataFrame) -> DataFrame:
                 same = pa.array(_similar(_matrix(part.column(2)), _matrix(part.column(3))))
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(same), part.column(1).filter(same)], ["a", "b"])
 
-    first = members.groupBy("path").agg(F.min(F.struct("node", "sketch")).alias("first"))
-    pairs = members.join(first, "path").select("node", "first.node", "sketch", "first.sketch").toDF("a", "b", "s", "t")
-    return pairs.where("a <> b").mapInArrow(run, "a long, b long")
+    pairs = members.join(_dense_buckets(members), "path").where("component <> first.component")
+    pairs = pairs.select("node", "first.node", "sketch", "first.sketch").toDF("a", "b", "s", "t")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
-def _not_joined(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of buckets that ``links`` don't join as a whole.
+def _not_joined(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows of buckets whose nodes aren't all in one component of ``joined`` (node, component).
 
-    ``same`` marks the largest part of a bucket that they do join, and ``others`` counts the rest of it.
+    ``same`` marks the largest part of a bucket that is in one, and ``others`` counts the rest of it.
     """
-    joined = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = members.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = joined.groupBy("path", "component").agg(F.count("*").alias("n"))
     parts = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("part"), F.sum("n").alias("size"))
     parts = parts.select("path", F.col("part.component").alias("largest"), (F.col("size") - F.col("part.n")).alias("others")).where("others > 0")
-    return joined.join(parts, "path").select("node", "path", "sketch", F.expr("component = largest").alias("same"), "others")
+    return joined.join(parts, "path").select("node", "path", "sketch", "component", F.expr("component = largest").alias("same"), "others")
 
 
 def _similar_sketches(sketches: pa.Array) -> np.ndarray:
@@ -189,11 +211,12 @@ def _compare_all(members: DataFrame) -> DataFrame:
 def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
     """Links (a, b) that join all sets (node, sketch) which the chosen-path join finds similar by their sketches.
 
-    Large buckets are compared with their first set.  If few sets of a bucket are then not joined to the others, these few are
+    Large buckets of mostly similar sets are compared with their first set.  If few sets of a bucket are then not joined to the others, these few are
     compared with the whole bucket, which goes no further.  Else it is split again; all pairs are compared in buckets that
     stay large to the last step.
     """
     members = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(recall)).cast("long"))))
+    members = members.withColumn("component", F.col("node"))
     links = None
     for _ in range(STEPS):
         paths = stored(_split(members), "paths")
@@ -201,13 +224,15 @@ def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
         members = stored(paths.join(sizes, "path").join(sets, "node"), "buckets")
         small = members.where(F.col("size") <= SMALL_BUCKET).withColumn("same", F.lit(False))
         large = members.where(F.col("size") > SMALL_BUCKET)
-        found = stored(_compare_buckets(small).unionByName(_compare_with_first(large)).distinct(), "found-links")
+        found = stored(_compare_buckets(small).unionByName(_compare_with_first(large)), "found-links")
         links = found if links is None else links.unionByName(found)
         if large.isEmpty():
             return links
-        left = stored(_not_joined(large, links), "large-buckets")
-        links = links.unionByName(stored(_compare_buckets(left.where(F.col("others") <= SMALL_BUCKET)), "found-links"))
-        members = left.where(F.col("others") > SMALL_BUCKET).select("node", "path", "sketch")
+        # One link for each node is enough to go on with.
+        joined = components(links)
+        left = stored(_not_joined(large, joined), "large-buckets")
+        links = joined.toDF("a", "b").unionByName(stored(_compare_buckets(left.where(F.col("others") <= SMALL_BUCKET)), "found-links"))
+        members = left.where(F.col("others") > SMALL_BUCKET).select("node", "path", "sketch", "component")
         if members.isEmpty():
             return links
     return links.unionByName(_compare_all(members))
